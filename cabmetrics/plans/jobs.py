@@ -8,9 +8,13 @@ lazy DataFrame. Nothing is collected; the caller decides where the result goes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cabmetrics.operators import cleaning, reports
-from cabmetrics.plans.warehouse import Warehouse
+from cabmetrics import schemas
+from cabmetrics.operators import cleaning, dashboards, integrity, monitoring, reports, rollups
+from cabmetrics.plans import views
+from cabmetrics.plans.store import TripStore
+from cabmetrics.plans.warehouse import Warehouse, scratch_path
 from cabmetrics.sources import text_trips
 from cabmetrics.sources.lookups import seed_payment_types as _seed
 
@@ -160,3 +164,170 @@ def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def hour_of_day_profile(spark: SparkSession, root: str) -> DataFrame:
     return reports.hour_of_day_profile(_wh(spark, root).trips())
+
+
+# --- Dashboards ---------------------------------------------------------------------------
+
+
+def filter_trips(
+    spark: SparkSession,
+    root: str,
+    start: str | None = "2024-01-10",
+    end: str | None = "2024-01-20",
+    payment_types: list[int] | None = (1, 2),
+    boroughs: list[str] | None = ("Harborview", "Eastmarsh"),
+    zone_names: list[str] | None = None,
+) -> DataFrame:
+    """Drill-down rows for the dashboard filters (defaults are the standard demo filter)."""
+    wh = _wh(spark, root)
+    return dashboards.filter_trips(wh.trips(), wh.zones(), start, end, payment_types, boroughs, zone_names)
+
+
+def business_metrics(spark: SparkSession, root: str, by: tuple[str, ...] = ("pickup_month", "payment_type")) -> DataFrame:
+    return dashboards.business_metrics(_wh(spark, root).trips(), by)
+
+
+def kpi_cards(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return dashboards.kpi_cards(_wh(spark, root).trips(), as_of)
+
+
+def daily_volume_by_payment(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    wh = _wh(spark, root)
+    return dashboards.daily_volume_by_payment(wh.trips(), wh.payment_types(), as_of, days)
+
+
+def top_zones_today(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, n: int = 10) -> DataFrame:
+    wh = _wh(spark, root)
+    return dashboards.top_zones_today(wh.trips(), wh.zones(), as_of, n)
+
+
+def top_zones_by_revenue(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    wh = _wh(spark, root)
+    return dashboards.top_zones_by_revenue(wh.trips(), wh.zones(), n)
+
+
+def fare_vs_distance_sample(spark: SparkSession, root: str, fraction: float = 0.01) -> DataFrame:
+    wh = _wh(spark, root)
+    return dashboards.fare_vs_distance_sample(wh.trips(), wh.payment_types(), fraction)
+
+
+def fare_vs_duration_sample(spark: SparkSession, root: str, fraction: float = 0.01) -> DataFrame:
+    return dashboards.fare_vs_duration_sample(_wh(spark, root).trips(), fraction)
+
+
+def target_gauges(
+    spark: SparkSession, root: str, tip_target: float = 15.0, revenue_target: float = 25.0, on_time_minutes: int = 30
+) -> DataFrame:
+    return dashboards.target_gauges(_wh(spark, root).trips(), revenue_target, on_time_minutes, tip_target)
+
+
+def zone_trip_counts(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return dashboards.zone_trip_counts(wh.trips(), wh.zones())
+
+
+def hour_weekday_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return dashboards.hour_weekday_matrix(_wh(spark, root).trips())
+
+
+def hourly_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+    return dashboards.hourly_revenue_trend(_wh(spark, root).trips())
+
+
+def fare_tip_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return dashboards.fare_tip_by_hour(_wh(spark, root).trips())
+
+
+def payment_share(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return dashboards.payment_share(wh.trips(), wh.payment_types())
+
+
+def tip_pct_by_payment(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return dashboards.tip_pct_by_payment(wh.trips(), wh.payment_types())
+
+
+def monthly_payment_shift(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return dashboards.monthly_payment_shift(wh.trips(), wh.payment_types())
+
+
+# --- Monitoring and checks ----------------------------------------------------------------
+
+
+def recent_runs(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return monitoring.recent_runs(_wh(spark, root).pipeline_logs(), n)
+
+
+def failed_runs(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.failed_runs(_wh(spark, root).pipeline_logs())
+
+
+def trip_constraint_check(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.trip_constraint_check(_wh(spark, root).trips())
+
+
+def dedupe_loaded_trips(spark: SparkSession, root: str) -> DataFrame:
+    """The trip table with extra copies of repeatedly loaded trips removed (first copy kept)."""
+    return integrity.dedupe_trips(_wh(spark, root).trips())
+
+
+def assign_trip_ids(spark: SparkSession, root: str, month: str = "2024-03") -> DataFrame:
+    """Cleaned trips of a month keyed above the largest key already in the trip table."""
+    wh = _wh(spark, root)
+    start = int(wh.trips().agg(F.max("trip_id")).first()[0] or 0) + 1
+    cleaned = cleaning.clean_trip_month(wh.raw_trips(with_position=True), month)
+    return integrity.assign_trip_ids(cleaned, start)
+
+
+def register_report_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the five report views over the trip table; one row per view with its row count."""
+    return views.register_report_views(spark, _wh(spark, root).trips())
+
+
+# --- Rollups ------------------------------------------------------------------------------
+
+
+def _rollup(spark: SparkSession, root: str, table: str, now: str, out: str | None) -> DataFrame:
+    """Build one rollup from the trip table, write it (by month where the table is per month)
+    to ``out`` or a fresh folder under the shared folder, and return the stored table."""
+    wh = _wh(spark, root)
+    store = TripStore(spark, out or scratch_path(spark, "rollups"))
+    built = rollups.build_rollup(table, wh.trips(), wh.zones(), wh.payment_types(), now)
+    store.write(built, table, "overwrite")
+    schema = schemas.TABLES[table][0]
+    return store.read(table).select(*schema.fieldNames())
+
+
+def daily_zone_metrics(spark: SparkSession, root: str, now: str = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    return _rollup(spark, root, "daily_zone_metrics", now, out)
+
+
+def hourly_trends(spark: SparkSession, root: str, now: str = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    return _rollup(spark, root, "hourly_trends", now, out)
+
+
+def payment_analysis(spark: SparkSession, root: str, now: str = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    return _rollup(spark, root, "payment_analysis", now, out)
+
+
+def route_efficiency(spark: SparkSession, root: str, now: str = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    return _rollup(spark, root, "route_efficiency", now, out)
+
+
+def zone_heatmap(spark: SparkSession, root: str, now: str = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    return _rollup(spark, root, "zone_heatmap", now, out)
+
+
+def monthly_metrics(spark: SparkSession, root: str, now: str = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    return _rollup(spark, root, "monthly_metrics", now, out)
+
+
+def quality_log(spark: SparkSession, root: str, table_name: str = "trips", out: str | None = None) -> DataFrame:
+    """Append one quality row per pickup date of the raw records to a quality log and return the
+    appended rows."""
+    store = TripStore(spark, out or scratch_path(spark, "logs"))
+    rows = monitoring.quality_log(_wh(spark, root).raw_trips(), table_name, 1)
+    store.write(rows, "data_quality_logs", "append")
+    return store.read("data_quality_logs")
