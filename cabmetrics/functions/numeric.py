@@ -91,6 +91,11 @@ def percent_of(part: Column, whole: Column, scale: int = 2) -> Column:
     return F.round(F.try_divide(num, whole.cast(T.DecimalType(20, 0))), scale)
 
 
+def row_count() -> Column:
+    """Number of rows, NULLs included."""
+    return F.count(F.lit(1))
+
+
 def count_where(condition: Column) -> Column:
     """Number of rows where the condition is true; NULL counts as false."""
     return F.count_if(F.coalesce(condition, F.lit(False)))

@@ -16,13 +16,12 @@ from pyspark.sql import types as T
 
 from cabmetrics import schemas
 from cabmetrics.functions.dates import WEEKDAYS, month_ordinal, ntz, parse_time
-from cabmetrics.functions.numeric import count_where, mean_of, percent_of, ratio_of_means, total_of
+from cabmetrics.functions.numeric import count_where, mean_of, percent_of, ratio_of_means, total_of, row_count
 from cabmetrics.functions.sampling import in_sample
 from cabmetrics.functions.sizing import bounded_broadcast, row_count_at_most
 from cabmetrics.operators.common import pickups_between, trip_date, trip_hour
 from cabmetrics.sources.lookups import UNMATCHED, payment_names, zone_columns
 
-ROWS = F.count(F.lit(1))
 # Above this many matching zone ids, a borough or zone filter becomes a semi join.
 MAX_INLINE_IDS = 10_000
 
@@ -74,7 +73,7 @@ def business_metrics(trips: DataFrame, by: Iterable[str] = ()) -> DataFrame:
     minute and mean duration, plus the trip count."""
     keys = list(by)
     return trips.groupBy(*keys).agg(
-        ROWS.alias("trips"),
+        row_count().alias("trips"),
         total_of("total_amount").alias("total_revenue"),
         mean_of("fare_amount").alias("avg_fare"),
         ratio_of_means("tip_amount", "fare_amount").alias("tip_percentage"),
@@ -105,14 +104,14 @@ def daily_volume_by_payment(trips: DataFrame, payment_types: DataFrame, as_of: s
     first = datetime.combine(t.date() - timedelta(days=days), datetime.min.time())
     recent = pickups_between(trips, first, t, end_inclusive=True)
     named = payment_names(recent, payment_types, seeded=True, unmatched=UNMATCHED)
-    return named.groupBy(trip_date().alias("trip_date"), "payment_type_name").agg(ROWS.alias("trips"))
+    return named.groupBy(trip_date().alias("trip_date"), "payment_type_name").agg(row_count().alias("trips"))
 
 
 def _top_zones(trips: DataFrame, zones: DataFrame, n: int) -> DataFrame:
     top = (
         trips.where(F.col("pickup_location_id").isNotNull())
         .groupBy(F.col("pickup_location_id").alias("location_id"))
-        .agg(ROWS.alias("trips"), total_of("total_amount").alias("total_revenue"))
+        .agg(row_count().alias("trips"), total_of("total_amount").alias("total_revenue"))
         .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("location_id").asc())
         .limit(n)
     )
@@ -154,7 +153,7 @@ def target_gauges(trips: DataFrame, revenue_target: float = 25.0, on_time_minute
     """
     money = T.DecimalType(10, 2)
     per_trip = F.round(
-        F.try_divide(F.sum("total_amount").cast(T.DecimalType(22, 2)), ROWS.cast(T.DecimalType(20, 0))), 2
+        F.try_divide(F.sum("total_amount").cast(T.DecimalType(22, 2)), row_count().cast(T.DecimalType(20, 0))), 2
     )
     with_duration = F.count("trip_duration_minutes")
     on_time = percent_of(count_where(F.col("trip_duration_minutes") <= on_time_minutes), with_duration)
@@ -183,7 +182,7 @@ def zone_trip_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     counts = (
         trips.where(F.col("pickup_location_id").isNotNull())
         .groupBy(F.col("pickup_location_id").alias("location_id"))
-        .agg(ROWS.alias("trips"))
+        .agg(row_count().alias("trips"))
     )
     return zones.select("location_id", "zone", "borough").join(bounded_broadcast(counts), "location_id", "left").select(
         "location_id", "zone", "borough", F.coalesce(F.col("trips"), F.lit(0)).cast("long").alias("trips")
@@ -224,7 +223,7 @@ def fare_tip_by_hour(trips: DataFrame) -> DataFrame:
 def payment_share(trips: DataFrame, payment_types: DataFrame) -> DataFrame:
     """Each payment name's share of all trips."""
     named = payment_names(trips, payment_types, seeded=True, unmatched=UNMATCHED)
-    counts = named.groupBy("payment_type_name").agg(ROWS.alias("trips"))
+    counts = named.groupBy("payment_type_name").agg(row_count().alias("trips"))
     everything = F.sum("trips").over(Window.partitionBy())
     return counts.select("payment_type_name", "trips", percent_of(F.col("trips"), everything).cast(T.DecimalType(10, 2)).alias("share_pct"))
 
@@ -241,7 +240,7 @@ def monthly_payment_shift(trips: DataFrame, payment_types: DataFrame) -> DataFra
     named = payment_names(trips.where(F.col("pickup_datetime").isNotNull()), payment_types, seeded=True, unmatched=UNMATCHED)
     counts = named.groupBy(
         month_ordinal("pickup_datetime").alias("__m"), "payment_type_name"
-    ).agg(ROWS.alias("trips"))
+    ).agg(row_count().alias("trips"))
     in_month = F.sum("trips").over(Window.partitionBy("__m"))
     exact = (F.col("trips").cast(T.DecimalType(20, 0)) * F.lit(100)).cast(T.DecimalType(22, 0))
     shares = counts.select("*", F.try_divide(exact, in_month.cast(T.DecimalType(20, 0))).cast(T.DecimalType(38, 18)).alias("__share"))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from cabmetrics import schemas
 from cabmetrics.functions.numeric import (
+    row_count,
     count_where,
     mean_double,
     mean_of,
@@ -35,7 +36,6 @@ from cabmetrics.operators.common import (
 )
 from cabmetrics.sources.lookups import zone_columns
 
-ROWS = F.count(F.lit(1))
 
 
 # --- Views -------------------------------------------------------------------------------
@@ -46,7 +46,7 @@ def daily_revenue(trips: DataFrame) -> DataFrame:
     return (
         trips.groupBy(trip_date().alias("day"))
         .agg(
-            ROWS.alias("trips"),
+            row_count().alias("trips"),
             total_of("total_amount").alias("revenue"),
             mean_of("total_amount").alias("avg_fare"),
             mean_of_ratios("tip_amount", "fare_amount", scale=1).alias("avg_tip_pct"),
@@ -58,7 +58,7 @@ def daily_revenue(trips: DataFrame) -> DataFrame:
 def hourly_patterns(trips: DataFrame) -> DataFrame:
     """Per hour of day and weekday name: trips, revenue and mean duration."""
     return trips.groupBy(trip_hour().alias("hour"), day_name().alias("day_name")).agg(
-        ROWS.alias("trips"),
+        row_count().alias("trips"),
         total_of("total_amount").alias("revenue"),
         mean_of("trip_duration_minutes", scale=1).alias("avg_duration_mins"),
     )
@@ -70,7 +70,7 @@ def zone_summary(trips: DataFrame) -> DataFrame:
         trips.where(F.col("fare_amount") > 0)
         .groupBy(F.col("pickup_location_id").alias("zone_id"))
         .agg(
-            ROWS.alias("trips"),
+            row_count().alias("trips"),
             mean_of("total_amount").alias("avg_fare"),
             mean_of("trip_distance").alias("avg_distance_miles"),
             mean_of_ratios("tip_amount", "fare_amount", scale=1).alias("avg_tip_pct"),
@@ -93,7 +93,7 @@ def payment_split(trips: DataFrame) -> DataFrame:
     return (
         trips.groupBy("payment_type")
         .agg(
-            ROWS.alias("trips"),
+            row_count().alias("trips"),
             total_of("total_amount").alias("revenue"),
             mean_of("tip_amount").alias("avg_tip"),
         )
@@ -151,7 +151,7 @@ def revenue_by_zone_hour(trips: DataFrame, zones: DataFrame, as_of: str | dateti
     return (
         recent.groupBy(F.col("pu_zone").alias("zone"), trip_date().alias("trip_date"), trip_hour().alias("trip_hour"))
         .agg(
-            ROWS.alias("trips"),
+            row_count().alias("trips"),
             mean_of("fare_amount").alias("avg_fare"),
             total_of("total_amount").alias("total_revenue"),
         )
@@ -165,7 +165,7 @@ def revenue_by_zone_hour_unrounded(trips: DataFrame, zones: DataFrame, as_of: st
     return (
         recent.groupBy(F.col("pu_zone").alias("zone"), trip_date().alias("date"), trip_hour().alias("hour"))
         .agg(
-            ROWS.alias("trips"),
+            row_count().alias("trips"),
             mean_double("fare_amount").alias("avg_fare"),
             total_of("total_amount").alias("total_revenue"),
         )
@@ -180,7 +180,7 @@ def tips_by_payment_type(trips: DataFrame, payment_types: DataFrame) -> DataFram
     return (
         named.groupBy("payment_type_name")
         .agg(
-            ROWS.alias("transactions"),
+            row_count().alias("transactions"),
             mean_of("tip_amount").alias("avg_tip"),
             ratio_of_means("tip_amount", "fare_amount").alias("tip_percentage"),
             F.max("tip_amount").cast(schemas.MONEY).alias("max_tip"),
@@ -195,7 +195,7 @@ def tips_by_payment_code(trips: DataFrame) -> DataFrame:
     return (
         trips.groupBy("payment_type")
         .agg(
-            ROWS.alias("transactions"),
+            row_count().alias("transactions"),
             mean_double("tip_amount").alias("avg_tip"),
             ratio_of_means("tip_amount", "fare_amount").alias("tip_percentage"),
             F.max("tip_amount").cast(schemas.MONEY).alias("max_tip"),
@@ -210,7 +210,7 @@ def peak_hours(trips: DataFrame, as_of: str | datetime, days: int = 30) -> DataF
     return (
         recent.groupBy(trip_hour().alias("hour"), day_name().alias("day_name"))
         .agg(
-            ROWS.alias("trip_volume"),
+            row_count().alias("trip_volume"),
             mean_of("trip_duration_minutes").alias("avg_duration"),
             mean_of("fare_amount").alias("avg_fare"),
             mean_of("tip_amount").alias("avg_tip"),
@@ -242,7 +242,7 @@ def top_routes(trips: DataFrame, zones: DataFrame, min_trips: int = 50, limit: i
     return (
         routes.groupBy(F.col("pu_zone").alias("pickup_zone"), F.col("do_zone").alias("dropoff_zone"))
         .agg(
-            ROWS.alias("route_frequency"),
+            row_count().alias("route_frequency"),
             mean_of("trip_duration_minutes").alias("avg_duration_minutes"),
             mean_of("fare_amount").alias("avg_fare"),
             ratio_of_means("fare_amount", "trip_duration_minutes", factor=1).alias("revenue_per_minute"),
@@ -260,7 +260,7 @@ def top_frequent_routes(trips: DataFrame, zones: DataFrame, min_trips: int = 100
     return (
         routes.groupBy(F.col("pu_zone").alias("pickup_zone"), F.col("do_zone").alias("dropoff_zone"))
         .agg(
-            ROWS.alias("route_frequency"),
+            row_count().alias("route_frequency"),
             mean_double("trip_duration_minutes").alias("avg_duration"),
             mean_double("fare_amount").alias("avg_fare"),
             ratio_of_means("fare_amount", "trip_duration_minutes", factor=1).alias("revenue_per_minute"),
@@ -285,7 +285,7 @@ def data_quality_daily(raw: DataFrame, limit: int = 90) -> DataFrame:
     return (
         df.groupBy(trip_date().alias("check_date"))
         .agg(
-            ROWS.alias("total_records"),
+            row_count().alias("total_records"),
             F.count_distinct("pickup_location_id").alias("unique_zones"),
             *_quality_counts(df),
             count_where(F.col("pickup_location_id").isNull()).alias("null_pickup_zones"),
@@ -302,7 +302,7 @@ def data_quality_history(raw: DataFrame, zones: DataFrame) -> DataFrame:
     return (
         df.groupBy(trip_date().alias("date"))
         .agg(
-            ROWS.alias("total_records"),
+            row_count().alias("total_records"),
             F.count_distinct("pu_zone").alias("unique_zones"),
             *_quality_counts(df),
         )
@@ -316,7 +316,7 @@ def borough_comparison(trips: DataFrame, zones: DataFrame, as_of: str | datetime
     return (
         recent.groupBy(F.col("pu_borough").alias("borough"), trip_date().alias("trip_date"))
         .agg(
-            ROWS.alias("trip_count"),
+            row_count().alias("trip_count"),
             mean_of("fare_amount").alias("avg_fare"),
             mean_of("tip_amount").alias("avg_tip"),
             total_of("total_amount").alias("total_revenue"),
@@ -334,7 +334,7 @@ def distance_buckets(trips: DataFrame) -> DataFrame:
         trips.where(F.col("trip_distance") > 0)
         .groupBy(bucket.alias("distance_bucket"))
         .agg(
-            ROWS.alias("trip_count"),
+            row_count().alias("trip_count"),
             mean_of("fare_amount").alias("avg_fare"),
             mean_of("tip_amount").alias("avg_tip"),
             mean_of("trip_duration_minutes").alias("avg_duration"),
@@ -350,7 +350,7 @@ def monthly_trend(trips: DataFrame) -> DataFrame:
     return (
         trips.groupBy(pickup_year_month().alias("year_month"))
         .agg(
-            ROWS.alias("trip_volume"),
+            row_count().alias("trip_volume"),
             total_of("total_amount").alias("monthly_revenue"),
             mean_of("fare_amount").alias("avg_fare"),
             mean_of("tip_amount").alias("avg_tip"),
@@ -366,7 +366,7 @@ def hour_of_day_profile(trips: DataFrame) -> DataFrame:
     return (
         trips.groupBy(trip_hour().alias("hour"))
         .agg(
-            ROWS.alias("trip_volume"),
+            row_count().alias("trip_volume"),
             mean_double("trip_duration_minutes").alias("avg_duration"),
             mean_double("fare_amount").alias("avg_fare"),
             mean_double("tip_amount").alias("avg_tip"),
