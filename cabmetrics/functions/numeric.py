@@ -20,11 +20,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Twelve integer digits hold any mean of an int or decimal(10,2) column, 100 times over.
-# A quotient of two such values keeps 14 places.
-_WIDE = T.DecimalType(24, 12)
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -56,16 +51,39 @@ def total_of(c: str | Column, precision: int = 20) -> Column:
     return F.sum(_col(c)).cast(T.DecimalType(precision, 2))
 
 
+def _hundredths(c: str | Column) -> Column:
+    """An int or decimal(10,2) value in hundredths, as an integral decimal."""
+    return (_col(c).cast(T.DecimalType(12, 2)) * _factor(100)).cast(T.DecimalType(14, 0))
+
+
+def rounded_quotient(x: Column, q: Column, scale: int) -> Column:
+    """``x / q`` rounded half away from zero to ``scale`` places, for integral decimals.
+
+    Exact: the rounded value is ``floor((2|x| * 10^scale + |q|) / 2|q|)``, found with a decimal
+    remainder, so no digit is lost however large the sums grow. NULL when ``q`` is 0 or NULL.
+    """
+    big = T.DecimalType(38, 0)
+    a = (F.abs(x).cast(big) * _factor(2 * 10**scale)).cast(big) + F.abs(q).cast(big)
+    b = (F.abs(q).cast(big) * _factor(2)).cast(big)
+    whole = F.try_divide((a - a % b).cast(big), b).cast(big)
+    negative = (x < 0) != (q < 0)
+    signed = F.when(negative, -whole).otherwise(whole)
+    value = F.try_divide(signed, _factor(10**scale))
+    return F.when(q != 0, value).cast(T.DecimalType(10, scale))
+
+
 def ratio_of_means(
     numerator: str | Column, denominator: str | Column, scale: int = 2, factor: int = 100
 ) -> Column:
     """``factor * mean(numerator) / mean(denominator)`` from exact means, rounded once.
 
-    NULL when the denominator's mean is zero or NULL. Each mean skips its own NULLs.
+    Equal to ``factor * (S_n * C_d) / (S_d * C_n)`` with S the sums and C the non-NULL counts,
+    evaluated exactly. NULL when the denominator's mean is zero or NULL.
     """
-    num = (exact_mean(numerator).cast(_WIDE) * _factor(factor)).cast(_WIDE)
-    den = exact_mean(denominator).cast(_WIDE)
-    return F.round(F.try_divide(num, den), scale).cast(T.DecimalType(10, scale))
+    big = T.DecimalType(38, 0)
+    x = (F.sum(_hundredths(numerator)).cast(big) * F.count(_col(denominator)).cast(big)).cast(big) * _factor(factor)
+    q = (F.sum(_hundredths(denominator)).cast(big) * F.count(_col(numerator)).cast(big)).cast(big)
+    return rounded_quotient(x.cast(big), q, scale)
 
 
 def row_ratio(numerator: str | Column, denominator: str | Column, factor: int = 100) -> Column:
