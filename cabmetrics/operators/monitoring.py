@@ -70,3 +70,40 @@ def run_log_row(
     """A one-row frame in the run-log schema."""
     row = (log_id, parse_time(execution_date), mode, records_loaded, seconds, status, error_message)
     return spark.createDataFrame([row], schemas.PIPELINE_LOG)
+
+
+def zone_lookup_issues(zones: DataFrame, trips: DataFrame) -> DataFrame:
+    """Zone lookup rows whose names make zone-name reports merge or split, with the pickups each
+    affects.
+
+    Issues: ``shared_name`` (the exact stored name belongs to several ids, so their trips merge),
+    ``near_duplicate`` (another id's name equals this one ignoring case and surrounding spaces, so
+    they stay apart although they look alike) and ``stray_spaces`` (leading or trailing spaces).
+    Trip counts are a partial aggregation by pickup id, joined to the few flagged rows.
+    """
+    key = F.lower(F.trim(F.col("zone")))
+    exact = Window.partitionBy("zone")
+    loose = Window.partitionBy(key)
+    flagged = zones.select(
+        "location_id",
+        "borough",
+        "zone",
+        F.count(F.lit(1)).over(exact).alias("__same"),
+        F.count(F.lit(1)).over(loose).alias("__alike"),
+    )
+    issues = F.array_compact(
+        F.array(
+            F.when(F.col("__same") > 1, F.lit("shared_name")),
+            F.when(F.col("__alike") > F.col("__same"), F.lit("near_duplicate")),
+            F.when(F.col("zone") != F.trim(F.col("zone")), F.lit("stray_spaces")),
+        )
+    )
+    rows = flagged.select("location_id", "borough", "zone", F.explode(issues).alias("issue"))
+    pickups = (
+        trips.where(F.col("pickup_location_id").isNotNull())
+        .groupBy(F.col("pickup_location_id").alias("location_id"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+    return rows.join(pickups, "location_id", "left").select(
+        "location_id", "borough", "zone", "issue", F.coalesce(F.col("trips"), F.lit(0)).cast("long").alias("trips")
+    )

@@ -331,3 +331,9 @@ def quality_log(spark: SparkSession, root: str, table_name: str = "trips", out:
     rows = monitoring.quality_log(_wh(spark, root).raw_trips(), table_name, 1)
     store.write(rows, "data_quality_logs", "append")
     return store.read("data_quality_logs")
+
+
+def zone_lookup_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Zone names that merge or split zone reports, with the pickups they affect."""
+    wh = _wh(spark, root)
+    return monitoring.zone_lookup_issues(wh.zones(), wh.trips())

@@ -35,33 +35,33 @@ def _clean(c: str) -> Column:
 
 
 def _parse_time(v: Column) -> Column:
-    def iso(i: int) -> Column:
-        return F.regexp_extract(v, _ISO_TIME, i).cast("int")
-
-    def us(i: int) -> Column:
-        return F.regexp_extract(v, _US_TIME, i).cast("int")
-
-    us_hour12 = us(4)
-    pm = F.upper(F.regexp_extract(v, _US_TIME, 7)) == "PM"
-    us_hour = F.when(us_hour12.between(1, 12), (us_hour12 % 12) + F.when(pm, 12).otherwise(0))
-    return (
-        F.when(
-            v.rlike(_ISO_TIME),
-            F.try_make_timestamp_ntz(iso(1), iso(2), iso(3), iso(4), iso(5), iso(6).cast("decimal(8,6)")),
-        )
-        .when(
-            v.rlike(_US_TIME),
-            F.try_make_timestamp_ntz(us(3), us(1), us(2), us_hour, us(5), us(6).cast("decimal(8,6)")),
-        )
+    """A wall-clock timestamp from either accepted layout; NULL unless it is a real instant.
+
+    The layout is checked once with a pattern; the fields are then fixed-position substrings.
+    """
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(v, start, length).try_cast("int")
+
+    seconds_iso = part(18, 2).cast("decimal(8,6)")
+    hour12 = part(12, 2)
+    pm = F.upper(F.substring(v, 21, 2)) == "PM"
+    hour24 = F.when(hour12.between(1, 12), (hour12 % 12) + F.when(pm, 12).otherwise(0))
+    return F.when(
+        v.rlike(_ISO_TIME),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds_iso),
+    ).when(
+        v.rlike(_US_TIME),
+        F.try_make_timestamp_ntz(part(7, 4), part(1, 2), part(4, 2), hour24, part(15, 2), seconds_iso),
     )
 
 
 def _parse_field(name: str, dtype: T.DataType, v: Column) -> tuple[Column, Column]:
-    """Typed value and a flag that is true when the text is well formed."""
+    """Typed value and a flag that is true when the text is well formed (missing or parsed)."""
     if isinstance(dtype, T.TimestampNTZType):
         value = _parse_time(v)
     elif isinstance(dtype, T.IntegerType):
-        value = F.when(v.rlike(_INTEGER), F.regexp_extract(v, r"^([+-]?[0-9]+)", 1).try_cast("int"))
+        value = F.when(v.rlike(_INTEGER), F.substring_index(v, ".", 1).try_cast("int"))
     elif isinstance(dtype, T.DoubleType):
         value = F.when(v.rlike(_DECIMAL), v.try_cast("double"))
     elif name == "store_and_fwd_flag":
@@ -74,13 +74,27 @@ def _parse_field(name: str, dtype: T.DataType, v: Column) -> tuple[Column, Colum
 
 def classify_text_trips(text: DataFrame) -> DataFrame:
     """Every input line with its typed fields, prefixed ``typed_``, and ``bad_column``: the first
-    column that did not parse, or NULL for a well-formed line."""
-    typed, checks = [], []
-    for field in schemas.RAW_TRIPS.fields:
-        value, ok = _parse_field(field.name, field.dataType, _clean(field.name))
-        typed.append(value.cast(field.dataType).alias(f"typed_{field.name}"))
-        checks.append(F.when(~ok, F.lit(field.name)))
-    return text.select(*[F.col(c) for c in TEXT_SCHEMA.fieldNames()], *typed, F.coalesce(*checks).alias(QUARANTINE_REASON))
+    column that did not parse, or NULL for a well-formed line.
+
+    Three projections: trimmed text with missing tokens as NULL, typed values, then the first
+    failure. Each value is computed once, and each generated method stays small enough for the
+    JVM to compile.
+    """
+    names = schemas.RAW_TRIPS.fieldNames()
+    original = TEXT_SCHEMA.fieldNames()
+    cleaned = text.select(*original, *[_clean(n).alias(f"clean_{n}") for n in names])
+    typed = cleaned.select(
+        *original,
+        *[F.col(f"clean_{n}") for n in names],
+        *[
+            _parse_field(f.name, f.dataType, F.col(f"clean_{f.name}"))[0].cast(f.dataType).alias(f"typed_{f.name}")
+            for f in schemas.RAW_TRIPS.fields
+        ],
+    )
+    failure = F.coalesce(
+        *[F.when(F.col(f"clean_{n}").isNotNull() & F.col(f"typed_{n}").isNull(), F.lit(n)) for n in names]
+    )
+    return typed.select(*original, *[F.col(f"typed_{n}") for n in names], failure.alias(QUARANTINE_REASON))
 
 
 def parse_text_trips(text: DataFrame) -> tuple[DataFrame, DataFrame]:
