@@ -6,6 +6,7 @@ Layout under one root folder (any Hadoop-compatible URI):
     rollups/<name>/      the six rollup tables (daily ones by trip_month, monthly by year_month)
     data_quality_logs/   append-only quality log
     pipeline_logs/       append-only run history
+    trip_key_ranges/     first and last trip_id of every trip write (a few rows per load)
 
 Writes only ever go through Spark's writers: whole-table overwrite, dynamic partition overwrite
 (only the partitions present in the new data are replaced), or append. A month that must end
@@ -18,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,15 @@ from cabmetrics import schemas
 # Rows per output file; keeps files a few hundred MB at most whatever a task holds.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+KEY_RANGES = "trip_key_ranges"
+KEY_RANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("first_id", T.LongType(), True),
+        T.StructField("last_id", T.LongType(), True),
+        T.StructField("rows", T.LongType(), True),
+    ]
+)
+
 
 @dataclass
 class TripStore:
@@ -54,6 +65,20 @@ class TripStore:
 
     # --- keys ----------------------------------------------------------------------------
 
+    def next_trip_id(self) -> int:
+        """A trip key above every key the trip table has ever held.
+
+        Read from the key-range log that every trip write appends to, so a load does not scan
+        the keys of the whole table; a table without a log (written by other tools) is scanned.
+        """
+        try:
+            top = self.spark.read.schema(KEY_RANGE_SCHEMA).parquet(self.path(KEY_RANGES)).agg(F.max("last_id")).first()[0]
+        except AnalysisException:
+            top = None
+        if top is None:
+            return self.next_id("trips")
+        return max(int(top) + 1, 1)
+
     def next_id(self, table: str, exclude_months: Iterable[str] = ()) -> int:
         """One more than the largest key of a table, ignoring the given ``pickup_month``s."""
         df = self.read(table)
@@ -77,6 +102,8 @@ class TripStore:
         metrics = [F.count(F.lit(1)).alias("rows")]
         if partition:
             metrics.append(F.collect_set(F.col(partition)).alias("parts"))
+        if table == "trips":
+            metrics += [F.min("trip_id").alias("first_id"), F.max("trip_id").alias("last_id")]
         counted = df.observe(observed, *metrics)
         if partition == "pickup_month":
             counted = counted.sortWithinPartitions("pickup_month", "pickup_datetime")
@@ -91,6 +118,11 @@ class TripStore:
             raise ValueError(f"unknown write mode {mode!r}")
         writer.parquet(self.path(table))
         result = observed.get
+        if table == "trips" and result.get("rows"):
+            ranges = self.spark.createDataFrame(
+                [(result["first_id"], result["last_id"], result["rows"])], KEY_RANGE_SCHEMA
+            )
+            ranges.write.mode("append").parquet(self.path(KEY_RANGES))
         if mode == "replace" and months is not None and partition:
             written = set(result.get("parts") or [])
             for month in sorted(set(months) - written):

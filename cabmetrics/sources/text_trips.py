@@ -78,7 +78,8 @@ def classify_text_trips(text: DataFrame) -> DataFrame:
 
     Three projections: trimmed text with missing tokens as NULL, typed values, then the first
     failure. Each value is computed once, and each generated method stays small enough for the
-    JVM to compile.
+    JVM to compile. The typed fields leave through a one-row ``inline``, so a later filter on
+    ``bad_column`` stays above it instead of being pushed down and re-parsing every field.
     """
     names = schemas.RAW_TRIPS.fieldNames()
     original = TEXT_SCHEMA.fieldNames()
@@ -94,7 +95,8 @@ def classify_text_trips(text: DataFrame) -> DataFrame:
     failure = F.coalesce(
         *[F.when(F.col(f"clean_{n}").isNotNull() & F.col(f"typed_{n}").isNull(), F.lit(n)) for n in names]
     )
-    return typed.select(*original, *[F.col(f"typed_{n}") for n in names], failure.alias(QUARANTINE_REASON))
+    fields = [*[F.col(c) for c in original], *[F.col(f"typed_{n}") for n in names], failure.alias(QUARANTINE_REASON)]
+    return typed.select(F.inline(F.array(F.struct(*fields))))
 
 
 def parse_text_trips(text: DataFrame) -> tuple[DataFrame, DataFrame]:
