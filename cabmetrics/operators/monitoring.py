@@ -76,7 +76,8 @@ def zone_lookup_issues(zones: DataFrame, trips: DataFrame) -> DataFrame:
     """Zone lookup rows whose names make zone-name reports merge or split, with the pickups each
     affects.
 
-    Issues: ``shared_name`` (the exact stored name belongs to several ids, so their trips merge),
+    Issues: ``missing_name`` (no name, so the zone's trips join the unmatched group),
+    ``shared_name`` (the exact stored name belongs to several ids, so their trips merge),
     ``near_duplicate`` (another id's name equals this one ignoring case and surrounding spaces, so
     they stay apart although they look alike) and ``stray_spaces`` (leading or trailing spaces).
     Trip counts are a partial aggregation by pickup id, joined to the few flagged rows.
@@ -91,10 +92,12 @@ def zone_lookup_issues(zones: DataFrame, trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(exact).alias("__same"),
         F.count(F.lit(1)).over(loose).alias("__alike"),
     )
+    named = F.col("zone").isNotNull()
     issues = F.array_compact(
         F.array(
-            F.when(F.col("__same") > 1, F.lit("shared_name")),
-            F.when(F.col("__alike") > F.col("__same"), F.lit("near_duplicate")),
+            F.when(~named, F.lit("missing_name")),
+            F.when(named & (F.col("__same") > 1), F.lit("shared_name")),
+            F.when(named & (F.col("__alike") > F.col("__same")), F.lit("near_duplicate")),
             F.when(F.col("zone") != F.trim(F.col("zone")), F.lit("stray_spaces")),
         )
     )

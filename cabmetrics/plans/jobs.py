@@ -1,8 +1,10 @@
-"""Named read-only jobs over a table root.
+"""Named jobs over a table root.
 
 Each job takes ``(spark, root)`` plus keyword parameters with their documented defaults, reads the
 tables it needs from ``root`` (see :class:`cabmetrics.plans.warehouse.Warehouse`), and returns a
-lazy DataFrame. Nothing is collected; the caller decides where the result goes.
+lazy DataFrame; the caller decides where the result goes. The rollup and quality-log jobs also
+store their table (under ``out``, or a fresh folder in the shared checkpoint folder) and return
+what was stored.
 """
 
 from __future__ import annotations
