@@ -20,7 +20,7 @@ from cabmetrics.plans.warehouse import Warehouse, scratch_path
 from cabmetrics.sources import text_trips
 from cabmetrics.sources.lookups import seed_payment_types as _seed
 
-# Report clock of the reference data set: windows end here unless a caller passes as_of.
+# Default report clock: trailing windows end here unless a caller passes as_of.
 DEFAULT_AS_OF = "2024-02-25 12:00:00"
 # Audit clock of loads and rollups unless a caller passes now (UTC).
 DEFAULT_NOW = "2024-07-01 02:00:00"
