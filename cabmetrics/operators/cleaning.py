@@ -67,6 +67,22 @@ def normalize_columns(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     return raw.select(*cols, *_carried(raw, keep))
 
 
+def parse_timestamps(df: DataFrame) -> DataFrame:
+    """Coerce both trip times to wall-clock ``TIMESTAMP_NTZ``.
+
+    Text is parsed strictly (malformed text raises under ANSI mode rather than becoming NULL);
+    zone-less timestamps pass unchanged; instants are read as wall clock in the session zone.
+    """
+    out = {}
+    for c in ("pickup_datetime", "dropoff_datetime"):
+        dtype = df.schema[c].dataType.simpleString()
+        if dtype == "string":
+            out[c] = F.to_timestamp_ntz(F.col(c))
+        elif dtype == "timestamp":
+            out[c] = F.col(c).cast("timestamp_ntz")
+    return df.withColumns(out) if out else df
+
+
 def derive_duration(df: DataFrame) -> DataFrame:
     """``trip_duration_minutes``: minute boundaries crossed from pickup to dropoff."""
     return df.withColumn("trip_duration_minutes", minutes_crossed("pickup_datetime", "dropoff_datetime"))
@@ -184,6 +200,7 @@ def clean_trips(raw: DataFrame, month: str | None = None, own_month: bool = Fals
     """
     keep = ["file_month"] if (keep_file_month or own_month) else []
     df = normalize_columns(raw.where(raw_positive_hint()), keep)
+    df = parse_timestamps(df)
     df = derive_duration(df)
     df = derive_revenue_per_minute(df)
     df = filter_positive(df)

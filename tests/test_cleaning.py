@@ -145,3 +145,21 @@ def test_duration_ignores_session_time_zone(spark):
     )
     assert row.trip_duration_minutes == 20
     assert row.pickup_datetime == datetime(2024, 3, 10, 1, 50, 0)
+
+
+def test_text_times_are_parsed_and_instants_become_wall_clock(spark):
+    df = spark.createDataFrame(
+        [("2024-01-15 10:00:00", "2024-01-15 10:10:00")], "pickup_datetime string, dropoff_datetime string"
+    )
+    (row,) = cleaning.parse_timestamps(df).collect()
+    assert row.pickup_datetime == datetime(2024, 1, 15, 10, 0, 0)
+    assert cleaning.parse_timestamps(df).schema["dropoff_datetime"].dataType.simpleString() == "timestamp_ntz"
+
+
+def test_audit_stamps_keep_existing_creation(spark):
+    from cabmetrics.operators.integrity import stamp_audit
+
+    df = spark.createDataFrame([(1, None), (2, datetime(2024, 1, 1))], "id int, created_at timestamp")
+    rows = {r.id: r for r in stamp_audit(df, "2024-07-01 02:00:00").collect()}
+    assert rows[1].created_at == rows[1].updated_at
+    assert rows[2].created_at == datetime(2024, 1, 1) and rows[2].updated_at != rows[2].created_at
