@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,21 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
+# Row counts already established for frames in this session (for example by a lookup's key
+# check), so a later broadcast decision does not count the same rows again.
+_KNOWN_ROWS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def remember_rows(df: DataFrame, rows: int) -> DataFrame:
+    """Record that ``df`` holds exactly ``rows`` rows and return it."""
+    _KNOWN_ROWS[df] = rows
+    return df
+
+
+def known_rows(df: DataFrame) -> int | None:
+    return _KNOWN_ROWS.get(df)
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """Whether ``df`` has at most ``limit`` rows, reading no more than ``limit + 1`` of them."""
     return df.limit(limit + 1).count() <= limit
@@ -22,3 +39,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     lookups and on already aggregated summaries only; cache a summary first if it is expensive.
     """
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def broadcast_projection(source: DataFrame, projected: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``projected`` (a projection of ``source``, so no more rows) when the row count
+    of ``source`` is already known to be within the bound; otherwise check ``projected``."""
+    rows = known_rows(source)
+    if rows is None:
+        return bounded_broadcast(projected, max_rows)
+    return F.broadcast(projected) if rows <= max_rows else projected

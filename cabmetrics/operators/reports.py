@@ -24,7 +24,7 @@ from cabmetrics.functions.numeric import (
     ratio_of_means,
     total_of,
 )
-from cabmetrics.functions.sizing import MAX_BROADCAST_ROWS, bounded_broadcast, row_count_at_most
+from cabmetrics.functions.sizing import MAX_BROADCAST_ROWS, broadcast_projection, row_count_at_most
 from cabmetrics.operators.cleaning import uncleaned_trips
 from cabmetrics.operators.common import (
     day_name,
@@ -175,7 +175,9 @@ def revenue_by_zone_hour_unrounded(trips: DataFrame, zones: DataFrame, as_of: st
 
 def tips_by_payment_type(trips: DataFrame, payment_types: DataFrame) -> DataFrame:
     """Per payment type name as stored (unknown and NULL codes form one NULL group): tipping."""
-    lookup = bounded_broadcast(payment_types.select(F.col("payment_type_id").alias("__code"), "payment_type_name"))
+    lookup = broadcast_projection(
+        payment_types, payment_types.select(F.col("payment_type_id").alias("__code"), "payment_type_name")
+    )
     named = trips.join(lookup, F.col("payment_type") == F.col("__code"), "left")
     return (
         named.groupBy("payment_type_name")

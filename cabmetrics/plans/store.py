@@ -29,6 +29,9 @@ from cabmetrics import schemas
 # Rows per output file; keeps files a few hundred MB at most whatever a task holds.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# Rollups and logs stay small whatever the trip volume.
+SMALL_TABLES = set(schemas.ROLLUP_TABLES) | {"data_quality_logs", "pipeline_logs", "zones", "payment_types"}
+
 KEY_RANGES = "trip_key_ranges"
 KEY_RANGE_SCHEMA = T.StructType(
     [
@@ -107,6 +110,10 @@ class TripStore:
         counted = df.observe(observed, *metrics)
         if partition == "pickup_month":
             counted = counted.sortWithinPartitions("pickup_month", "pickup_datetime")
+        elif table in SMALL_TABLES:
+            # Aggregated tables: a month of a daily rollup is a few thousand rows at any scale, so
+            # one task per partition writes one file instead of one per task and month.
+            counted = counted.repartition(partition) if partition else counted.repartition(1)
         writer = counted.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         if partition:
             writer = writer.partitionBy(partition)

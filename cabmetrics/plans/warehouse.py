@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from cabmetrics import schemas
-from cabmetrics.sources.lookups import load_zone_lookup
+from cabmetrics.sources.lookups import load_payment_lookup, load_zone_lookup
 from cabmetrics.sources.trip_files import read_raw_trips
 
 # Table name -> dataset name inside the root.
@@ -52,8 +52,7 @@ class Warehouse:
         return load_zone_lookup(self.spark.read.parquet(self.path("zones")))
 
     def payment_types(self) -> DataFrame:
-        df = self.spark.read.parquet(self.path("payment_types"))
-        return df.select(*[df[f.name].cast(f.dataType) for f in schemas.PAYMENT_TYPES.fields])
+        return load_payment_lookup(self.spark.read.parquet(self.path("payment_types")))
 
     def pipeline_logs(self) -> DataFrame:
         return self.spark.read.schema(schemas.PIPELINE_LOG).parquet(self.path("pipeline_logs"))

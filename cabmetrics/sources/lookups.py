@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmetrics import schemas
-from cabmetrics.functions.sizing import bounded_broadcast
+from cabmetrics.functions.sizing import (
+    MAX_BROADCAST_ROWS,
+    bounded_broadcast,
+    broadcast_projection,
+    known_rows,
+    remember_rows,
+)
 
 UNMATCHED = "Unmatched"
 
@@ -20,14 +26,15 @@ class KeyViolation(ValueError):
     """A lookup has a NULL or repeated key."""
 
 
-def key_violations(df: DataFrame, key: str) -> tuple[int, int]:
-    """Count rows with a NULL key and rows whose key occurs more than once (one small job)."""
+def key_violations(df: DataFrame, key: str) -> tuple[int, int, int]:
+    """Rows with a NULL key, rows whose key occurs more than once, and all rows (one small job)."""
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     row = per_key.agg(
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
         F.coalesce(F.sum(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("repeats"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
     ).first()
-    return int(row["nulls"]), int(row["repeats"])
+    return int(row["nulls"]), int(row["repeats"]), int(row["rows"])
 
 
 def load_zone_lookup(zones: DataFrame) -> DataFrame:
@@ -37,10 +44,10 @@ def load_zone_lookup(zones: DataFrame) -> DataFrame:
     never silently duplicates trips in a join.
     """
     typed = zones.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ZONES.fields])
-    nulls, repeats = key_violations(typed, "location_id")
+    nulls, repeats, rows = key_violations(typed, "location_id")
     if nulls or repeats:
         raise KeyViolation(f"zone lookup: {nulls} rows with NULL location_id, {repeats} rows with a repeated one")
-    return typed
+    return remember_rows(typed, rows)
 
 
 def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
@@ -48,6 +55,16 @@ def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
     return load_zone_lookup(spark.read.parquet(path))
 
 
+def load_payment_lookup(payment_types: DataFrame) -> DataFrame:
+    """The payment lookup with its declared types; raises :class:`KeyViolation` when a code is
+    NULL or repeated."""
+    typed = payment_types.select(*[F.col(f.name).cast(f.dataType) for f in schemas.PAYMENT_TYPES.fields])
+    nulls, repeats, rows = key_violations(typed, "payment_type_id")
+    if nulls or repeats:
+        raise KeyViolation(f"payment lookup: {nulls} rows with NULL payment_type_id, {repeats} rows with a repeated one")
+    return remember_rows(typed, rows)
+
+
 def payment_seed(spark: SparkSession) -> DataFrame:
     """The six standard payment codes and names."""
     return spark.createDataFrame(schemas.PAYMENT_SEED, schemas.PAYMENT_TYPES)
@@ -71,12 +88,13 @@ def zone_columns(trips: DataFrame, zones: DataFrame, id_column: str, prefix: str
     A broadcast left join keeps every trip. Missing and NULL ids get ``unmatched`` (NULL by
     default).
     """
-    lookup = bounded_broadcast(
+    lookup = broadcast_projection(
+        zones,
         zones.select(
             F.col("location_id").alias(f"__{prefix}id"),
             F.col("zone").alias(f"{prefix}zone"),
             F.col("borough").alias(f"{prefix}borough"),
-        )
+        ),
     )
     key = f"__{prefix}id"
     joined = trips.join(lookup, F.col(id_column) == F.col(key), "left")
@@ -98,7 +116,12 @@ def payment_names(trips: DataFrame, payment_types: DataFrame, seeded: bool = Tru
     still missing, and NULL codes, get ``unmatched`` (``None`` keeps them NULL).
     """
     lookup = seed_payment_types(payment_types) if seeded else payment_types.select("payment_type_id", "payment_type_name")
-    lookup = bounded_broadcast(lookup.select(F.col("payment_type_id").alias("__pt_id"), F.col("payment_type_name").alias("__pt_name")))
+    lookup = lookup.select(F.col("payment_type_id").alias("__pt_id"), F.col("payment_type_name").alias("__pt_name"))
+    stored = known_rows(payment_types)
+    if stored is not None and stored + len(schemas.PAYMENT_SEED) <= MAX_BROADCAST_ROWS:
+        lookup = F.broadcast(lookup)
+    else:
+        lookup = bounded_broadcast(lookup)
     joined = trips.join(lookup, F.col("payment_type") == F.col("__pt_id"), "left")
     name: Column = F.col("__pt_name")
     if unmatched is not None:
