@@ -110,3 +110,52 @@ def zone_lookup_issues(zones: DataFrame, trips: DataFrame) -> DataFrame:
     return rows.join(pickups, "location_id", "left").select(
         "location_id", "borough", "zone", "issue", F.coalesce(F.col("trips"), F.lit(0)).cast("long").alias("trips")
     )
+
+
+def duplicate_load_report(trips: DataFrame) -> DataFrame:
+    """Per pickup month: rows, distinct trips and the extra copies repeated loads left behind.
+
+    Two rows are the same trip when every column but the key and the audit stamps is equal (NULL
+    equal to NULL). One exact aggregation on those columns (combined map-side, so a heavily
+    copied trip costs one shuffled row per task) feeds a second, tiny one per month.
+    """
+    ident = [c for c in trips.columns if c not in ("trip_id", "created_at", "updated_at")]
+    per_trip = trips.groupBy(*ident).agg(F.count(F.lit(1)).alias("__n"))
+    return (
+        per_trip.groupBy("pickup_month")
+        .agg(
+            F.sum("__n").cast("long").alias("rows"),
+            F.count(F.lit(1)).alias("distinct_trips"),
+            F.sum(F.col("__n") - 1).cast("long").alias("extra_copies"),
+            F.count_if(F.col("__n") > 1).alias("trips_with_copies"),
+        )
+        .orderBy("pickup_month")
+    )
+
+
+RAW_PROFILE_COLUMNS = [f.name for f in schemas.RAW_TRIPS.fields if f.name != "file_month"]
+
+
+def raw_null_profile(raw: DataFrame) -> DataFrame:
+    """Per monthly file and raw column: records, and how many hold NULL (or NaN for numbers).
+
+    One aggregation computes a counter per column for every file; the small result is unpivoted
+    to one row per file and column.
+    """
+    doubles = {f.name for f in schemas.RAW_TRIPS.fields if f.dataType.simpleString() == "double"}
+
+    def missing(c: str):
+        return F.col(c).isNull() | F.isnan(F.col(c)) if c in doubles else F.col(c).isNull()
+
+    counts = raw.groupBy("file_month").agg(
+        F.count(F.lit(1)).alias("__records"),
+        *[F.count_if(missing(c)).alias(c) for c in RAW_PROFILE_COLUMNS],
+    )
+    long = counts.unpivot(["file_month", "__records"], RAW_PROFILE_COLUMNS, "column_name", "missing")
+    return long.select(
+        "file_month",
+        "column_name",
+        F.col("__records").alias("records"),
+        F.col("missing").cast("long").alias("missing"),
+        F.round(F.try_divide(F.col("missing") * F.lit(100.0), F.col("__records")), 4).alias("missing_pct"),
+    )

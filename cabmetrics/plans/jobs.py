@@ -339,3 +339,13 @@ def zone_lookup_issues(spark: SparkSession, root: str) -> DataFrame:
     """Zone names that merge or split zone reports, with the pickups they affect."""
     wh = _wh(spark, root)
     return monitoring.zone_lookup_issues(wh.zones(), wh.trips())
+
+
+def duplicate_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per pickup month, extra copies of trips left by repeated loads."""
+    return monitoring.duplicate_load_report(_wh(spark, root).trips())
+
+
+def raw_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per monthly file and raw column, how many records miss the value."""
+    return monitoring.raw_null_profile(_wh(spark, root).raw_trips())

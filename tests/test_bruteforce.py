@@ -148,3 +148,32 @@ def test_quality_log_matches_history_counts(spark, sf001):
         )
         assert r.status == ("FAILED" if r.invalid_fares + r.invalid_tips + r.invalid_duration + r.null_zones else "SUCCESS")
     assert len({r.log_id for r in log.values()}) == len(log)
+
+
+def test_duplicate_report_matches_python(spark, sf001):
+    rows = jobs.Warehouse(spark, sf001).trips().drop("trip_id", "created_at", "updated_at").collect()
+    copies = Counter(tuple(r) for r in rows)
+    month_at = rows[0].__fields__.index("pickup_month")
+    expected = {}
+    for key, n in copies.items():
+        m = expected.setdefault(key[month_at], [0, 0, 0, 0])
+        m[0] += n
+        m[1] += 1
+        m[2] += n - 1
+        m[3] += n > 1
+    got = {r.pickup_month: [r.rows, r.distinct_trips, r.extra_copies, r.trips_with_copies] for r in jobs.duplicate_load_report(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_raw_null_profile_matches_python(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    raw = jobs.Warehouse(spark, folder).raw_trips().collect()
+    expected = Counter()
+    records = Counter(r.file_month for r in raw)
+    for r in raw:
+        for c, v in r.asDict().items():
+            if c != "file_month" and (v is None or (isinstance(v, float) and v != v)):
+                expected[(r.file_month, c)] += 1
+    for r in jobs.raw_null_profile(spark, folder).collect():
+        assert r.records == records[r.file_month]
+        assert r.missing == expected[(r.file_month, r.column_name)], (r.file_month, r.column_name)
