@@ -86,6 +86,27 @@ def ratio_of_means(
     return rounded_quotient(x.cast(big), q, scale)
 
 
+def hundredths_sum(c: str | Column) -> Column:
+    """Exact sum of an int or decimal(10,2) column in hundredths (an integral decimal)."""
+    return F.sum(_hundredths(c)).cast(T.DecimalType(38, 0))
+
+
+def mean_from(hundredths: Column, count: Column, scale: int = 2) -> Column:
+    """A mean rounded once from an aggregated sum in hundredths and a count of values."""
+    big = T.DecimalType(38, 0)
+    return rounded_quotient(hundredths.cast(big), (count.cast(big) * _factor(100)).cast(big), scale)
+
+
+def ratio_from(
+    num_hundredths: Column, num_count: Column, den_hundredths: Column, den_count: Column, scale: int = 2, factor: int = 100
+) -> Column:
+    """``factor * mean(numerator) / mean(denominator)`` from aggregated sums and counts."""
+    big = T.DecimalType(38, 0)
+    x = (num_hundredths.cast(big) * den_count.cast(big)).cast(big) * _factor(factor)
+    q = (den_hundredths.cast(big) * num_count.cast(big)).cast(big)
+    return rounded_quotient(x.cast(big), q, scale)
+
+
 def row_ratio(numerator: str | Column, denominator: str | Column, factor: int = 100) -> Column:
     """Per-row ``factor * numerator / denominator`` at 23 places; NULL for a zero or NULL divisor."""
     num = (_col(numerator).cast(T.DecimalType(12, 2)) * _factor(factor)).cast(T.DecimalType(12, 2))

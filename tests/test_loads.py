@@ -142,3 +142,14 @@ def test_dedupe_keeps_first_copy_and_is_stable(spark, workdir):
     runs.dedupe_trip_table(store)
     assert sorted(r.trip_id for r in store.trips().collect()) == [3, 5, 7]
     assert runs.dedupe_trip_table(store) == 0
+
+
+def test_one_pass_alltime_rollups_equal_direct_builds(spark, sf001):
+    from cabmetrics.operators import rollups
+
+    wh = Warehouse(spark, sf001)
+    trips, zones = wh.trips(), wh.zones()
+    routes, heat = rollups.alltime_rollups(trips, zones, NOW, min_trips=10)
+    for a, b in ((routes, rollups.route_efficiency(trips, zones, NOW, min_trips=10)), (heat, rollups.zone_heatmap(trips, zones, NOW))):
+        assert a.count() == b.count()
+        assert a.exceptAll(b).count() == 0
