@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabmetrics import schemas
 from cabmetrics.functions.dates import parse_time
-from cabmetrics.functions.numeric import count_where
+from cabmetrics.functions.numeric import count_where, percent_of
 from cabmetrics.operators.cleaning import uncleaned_trips
 from cabmetrics.operators.common import trip_date
 
@@ -157,5 +157,5 @@ def raw_null_profile(raw: DataFrame) -> DataFrame:
         "column_name",
         F.col("__records").alias("records"),
         F.col("missing").cast("long").alias("missing"),
-        F.round(F.try_divide(F.col("missing") * F.lit(100.0), F.col("__records")), 4).alias("missing_pct"),
+        percent_of(F.col("missing"), F.col("__records"), 4).cast("decimal(10,4)").alias("missing_pct"),
     )
