@@ -7,8 +7,8 @@ the Parquet reader as pushed filters.
 Step order matters. Revenue per minute and the positivity test see the raw, unrounded and
 uncapped values; amounts are rounded after the filters and capped last:
 
-    normalize -> duration -> revenue per minute -> positive -> month -> duration range
-    -> fill minor charges -> round -> cap
+    normalize -> timestamps -> duration -> revenue per minute -> positive -> month
+    -> duration range -> fill minor charges -> round -> cap
 
 Columns that start with an underscore (such as a row's file and position) pass through every step.
 """
@@ -29,14 +29,6 @@ FARE_CAP = 500
 TOTAL_CAP = 500
 TIP_CAP = 200
 
-# Raw column -> cleaned column name.
-RENAMES = {
-    "VendorID": "vendor_id",
-    "tpep_pickup_datetime": "pickup_datetime",
-    "tpep_dropoff_datetime": "dropoff_datetime",
-    "PULocationID": "pickup_location_id",
-    "DOLocationID": "dropoff_location_id",
-}
 _RAW_DOUBLES = ["trip_distance", *schemas.CHARGE_COLUMNS]
 
 
@@ -113,14 +105,9 @@ def raw_positive_hint() -> Column:
 
     It keeps NaN rows (Spark orders NaN above every number), so it only narrows the scan: its
     comparisons reach the Parquet reader as pushed filters and skip row groups, and the exact
-    test still runs after normalization.
+    test still runs after normalization. The four raw columns keep their names in trip rows.
     """
-    return (
-        (F.col("total_amount") > 0)
-        & (F.col("fare_amount") > 0)
-        & (F.col("trip_distance") > 0)
-        & (F.col("passenger_count") > 0)
-    )
+    return _positive()
 
 
 def filter_positive(df: DataFrame) -> DataFrame:
