@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,11 +104,17 @@ def scheduled_refresh(
 
     Each batch names its files; they are re-read as a batch scan with file positions, so keys,
     pushdown and cleaning are those of the batch loads. Replacing months is idempotent, so a
-    batch replayed after a crash ends in the same state. Returns the number of batches run.
+    batch replayed after a crash ends in the same state; a batch whose work finished before the
+    crash is recognized by its entry in the batch ledger (``<checkpoint>-batches``, written last)
+    and not run twice, so its log rows are not appended again. Returns the number of batches run.
     """
     files_stream = raw_file_stream(spark, landing).select(F.col("_metadata.file_path").alias("path"))
+    ledger = f"{checkpoint.rstrip('/')}-batches"
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        done = f"{ledger}/batch_id={batch_id}"
+        if _batch_done(spark, done):
+            return
         paths = sorted(r[0] for r in batch.select("path").distinct().collect())
         if not paths:
             return
@@ -121,6 +128,7 @@ def scheduled_refresh(
             append_quality_log(store, read_raw_trips(spark, paths))
 
         RunRecorder(store, "incremental", now)(work)
+        spark.createDataFrame([(p,) for p in paths], "path string").coalesce(1).write.mode("overwrite").parquet(done)
 
     query = (
         files_stream.writeStream.foreachBatch(process)
@@ -132,6 +140,15 @@ def scheduled_refresh(
     return len(query.recentProgress)
 
 
+def _batch_done(spark: SparkSession, path: str) -> bool:
+    """Whether a micro-batch already recorded its files in the ledger."""
+    try:
+        spark.read.schema("path string").parquet(path).limit(1).count()
+    except AnalysisException:
+        return False
+    return True
+
+
 def streaming_daily_revenue(spark: SparkSession, landing: str, output: str, checkpoint: str) -> int:
     """Keep per-day trip and revenue sums current as monthly files stream in.
 

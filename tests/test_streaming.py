@@ -83,3 +83,26 @@ def test_scheduled_refresh_replaces_new_months_once(spark, workdir):
     assert logs.count() == 2 and logs.where(F.col("status") == "SUCCESS").count() == 2
     assert store.read("daily_zone_metrics").where("trip_month = '2024-02'").count() == 1
     assert store.read("data_quality_logs").count() > 0
+
+
+def test_finished_batch_is_not_run_twice(spark, workdir):
+    """A batch whose work finished is skipped when its stream replays it after a crash."""
+    landing, ckpt = f"{workdir}/landing", f"{workdir}/ckpt"
+    store = TripStore(spark, f"{workdir}/store")
+    create_tables(spark, store.root)
+    store.write(trip_rows(spark, {}), "trips", "overwrite")
+    zones = spark.createDataFrame([(10, "Harborview", "Dock Street", "Core")], schemas.ZONES)
+    payments = spark.createDataFrame([(1, "Card")], schemas.PAYMENT_TYPES)
+    jan, _ = _months(spark)
+    _land(jan, landing)
+    ingest.scheduled_refresh(spark, landing, store, zones, payments, ckpt, NOW)
+    assert store.read("pipeline_logs").count() == 1
+    assert ingest._batch_done(spark, f"{ckpt}-batches/batch_id=0")
+    # made-up crash: the stream's commit record of batch 0 is lost, so a restart replays it
+    import glob
+    import os
+
+    for path in glob.glob(f"{ckpt}/commits/0") + glob.glob(f"{ckpt}/commits/.0.crc"):
+        os.remove(path)
+    ingest.scheduled_refresh(spark, landing, store, zones, payments, ckpt, NOW)
+    assert store.read("pipeline_logs").count() == 1
