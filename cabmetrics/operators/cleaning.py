@@ -259,6 +259,25 @@ def cleaning_reject_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+def cleaning_reject_counts_by_zone(raw: DataFrame) -> DataFrame:
+    """Per monthly file and pickup zone id (NULL is a group), the rows each rule drops and the
+    rows kept, first failing rule only; zeros included. Sums over zones give
+    :func:`cleaning_reject_counts`."""
+    df = derive_duration(normalize_columns(raw, keep=["file_month"]))
+    positive = positive_condition()
+    in_month = month_condition(None)
+    good_duration = duration_condition()
+    counts = df.groupBy("file_month", "pickup_location_id").agg(
+        F.count_if(~positive).alias("not_positive"),
+        F.count_if(positive & ~in_month).alias("outside_month"),
+        F.count_if(positive & in_month & ~good_duration).alias("bad_duration"),
+        F.count_if(positive & in_month & good_duration).alias("kept"),
+    )
+    return counts.unpivot(["file_month", "pickup_location_id"], REJECT_RULES, "rule", "rows").select(
+        "file_month", "pickup_location_id", "rule", F.col("rows").cast("long")
+    )
+
+
 def late_record_report(raw: DataFrame) -> DataFrame:
     """Per monthly file, how many pickups fall before, inside or after the file's month."""
     pickup = F.col("tpep_pickup_datetime")

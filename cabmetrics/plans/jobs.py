@@ -349,3 +349,8 @@ def duplicate_load_report(spark: SparkSession, root: str) -> DataFrame:
 def raw_null_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per monthly file and raw column, how many records miss the value."""
     return monitoring.raw_null_profile(_wh(spark, root).raw_trips())
+
+
+def cleaning_reject_counts_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Per monthly file and pickup zone, rows kept and rows dropped by each cleaning rule."""
+    return cleaning.cleaning_reject_counts_by_zone(_wh(spark, root).raw_trips())

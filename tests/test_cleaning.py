@@ -163,3 +163,15 @@ def test_audit_stamps_keep_existing_creation(spark):
     rows = {r.id: r for r in stamp_audit(df, "2024-07-01 02:00:00").collect()}
     assert rows[1].created_at == rows[1].updated_at
     assert rows[2].created_at == datetime(2024, 1, 1) and rows[2].updated_at != rows[2].created_at
+
+
+def test_reject_counts_by_zone_add_up_to_file_counts(spark, sf001):
+    from collections import Counter
+
+    from cabmetrics.plans import jobs
+
+    by_zone = Counter()
+    for r in jobs.cleaning_reject_counts_by_zone(spark, sf001).collect():
+        by_zone[(r.file_month, r.rule)] += r.rows
+    per_file = {(r.file_month, r.rule): r.rows for r in jobs.cleaning_reject_counts(spark, sf001).collect()}
+    assert dict(by_zone) == per_file
