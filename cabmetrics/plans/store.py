@@ -16,7 +16,8 @@ replaces it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -143,3 +144,16 @@ class TripStore:
         empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
             f"{self.path(table)}/{partition}={value}"
         )
+
+
+def run_concurrently(tasks: list[Callable[[], object]], workers: int = 8) -> list[object]:
+    """Run independent Spark jobs (such as writes of different tables) from several threads.
+
+    Spark schedules jobs submitted from concurrent threads side by side, so small jobs overlap
+    their stage tails. The first failure is raised after all tasks have finished.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
