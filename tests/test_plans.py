@@ -43,3 +43,20 @@ def test_no_python_evaluation_in_jobs(spark, sf001):
 def test_anomalies_broadcast_zone_stats(spark, sf001):
     plan = _plan(jobs.fare_anomalies(spark, sf001))
     assert "BroadcastHashJoin" in plan and "TakeOrderedAndProject" in plan
+
+
+def test_store_reads_prune_month_partitions(spark, sf001, workdir):
+    from pyspark.sql import functions as F
+
+    from cabmetrics.plans.store import TripStore
+
+    store = TripStore(spark, workdir)
+    store.write(jobs.Warehouse(spark, sf001).trips(), "trips", "overwrite")
+    plan = _plan(store.trips().where(F.col("pickup_month").isin("2024-01", "2024-02")).groupBy("pickup_month").count())
+    assert "PartitionFilters: [pickup_month" in plan and "2024-01" in plan.split("PartitionFilters")[1][:300]
+
+
+def test_dashboard_filter_pushes_id_lists(spark, sf001):
+    plan = _plan(jobs.filter_trips(spark, sf001))
+    pushed = plan.split("PushedFilters")[1][:2000]
+    assert "In(payment_type" in pushed and "In(pickup_location_id" in pushed and "pickup_datetime" in pushed

@@ -85,3 +85,23 @@ def test_quality_counts_on_uncleaned_rows(spark):
     (day,) = reports.data_quality_daily(raw).collect()
     assert (day.total_records, day.invalid_fares, day.invalid_tips, day.invalid_duration, day.null_pickup_zones) == (2, 1, 0, 1, 1)
     assert reports.data_quality_history(raw, zones(spark)).count() == 2
+
+
+def test_hot_zone_with_a_third_of_trips_stays_exact(spark):
+    """One pickup zone holds a third of the made-up trips; results match a plain computation."""
+    from collections import defaultdict
+
+    rows = []
+    for i in range(900):
+        zone = 7 if i % 3 == 0 else 100 + i % 40
+        rows.append({"trip_id": i + 1, "pickup_location_id": zone, "total_amount": f"{5 + (i * 37) % 4000 / 100:.2f}", "fare_amount": "10.00", "tip_amount": f"{(i * 13) % 300 / 100:.2f}"})
+    trips = trip_rows(spark, *rows).repartition(6)
+    got = {r.zone_id: (r.trips, r.total_revenue, r.avg_fare) for r in reports.zone_summary(trips).collect()}
+    sums, counts = defaultdict(Decimal), defaultdict(int)
+    for r in rows:
+        sums[r["pickup_location_id"]] += Decimal(r["total_amount"])
+        counts[r["pickup_location_id"]] += 1
+    for zone, n in counts.items():
+        mean = (sums[zone] / n).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+        assert got[zone] == (n, sums[zone], mean)
+    assert got[7][0] == 300
