@@ -1,4 +1,4 @@
-"""Builders for small hand-made trip rows used by the tests."""
+"""Builders for small hand-made trip rows used by the tests (all values are made up)."""
 
 from __future__ import annotations
 
@@ -85,5 +85,6 @@ def trip_rows(spark: SparkSession, *changes: dict) -> DataFrame:
 
 
 def zones(spark: SparkSession, rows=None) -> DataFrame:
+    # Made-up zones for the tests; ids 10 and 30 share a name on purpose.
     rows = rows or [(10, "Harborview", "Dock Street", "Core"), (20, "Eastmarsh", "Reed Hollow", "Outer"), (30, "Harborview", "Dock Street", "Core")]
     return spark.createDataFrame(rows, schemas.ZONES)
