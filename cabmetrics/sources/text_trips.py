@@ -106,7 +106,11 @@ def parse_text_trips(text: DataFrame) -> tuple[DataFrame, DataFrame]:
     line (repeated lines stay repeated); ``quarantine`` keeps the original text fields of every
     malformed line plus ``bad_column``. Together they hold every input line exactly once.
     """
-    classified = classify_text_trips(text)
+    return split_classified(classify_text_trips(text))
+
+
+def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the output of :func:`classify_text_trips` into typed rows and quarantined lines."""
     parsed = classified.where(F.col(QUARANTINE_REASON).isNull()).select(
         *[F.col(f"typed_{n}").alias(n) for n in schemas.RAW_TRIPS.fieldNames()]
     )

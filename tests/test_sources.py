@@ -67,3 +67,14 @@ def test_seed_keeps_stored_names_and_is_idempotent(spark):
     got = {r.payment_type_id: r.payment_type_name for r in once.collect()}
     assert got == {0: "Flexible", 1: "Credit card", 2: "CASH ", 3: "No charge", 4: "Dispute", 5: "Unknown", 6: "Voided trip"}
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_text_export_lands_both_outputs(spark, sf001, workdir):
+    from cabmetrics.plans.text_exports import land_text_export
+    from cabmetrics.plans.warehouse import Warehouse
+
+    text = Warehouse(spark, sf001).raw_trips_text()
+    parsed, quarantined = land_text_export(text, f"{workdir}/parsed", f"{workdir}/quarantine")
+    assert parsed + quarantined == text.count()
+    assert spark.read.parquet(f"{workdir}/parsed").count() == parsed
+    assert spark.read.parquet(f"{workdir}/quarantine").where("bad_column IS NOT NULL").count() == quarantined
