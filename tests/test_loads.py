@@ -92,13 +92,21 @@ def test_replace_months_keeps_other_months_and_empties_missing(spark, workdir):
 
 def test_constraint_violation_aborts_and_keeps_table(spark, workdir):
     store = _store(spark, workdir, trip_rows(spark, {}))
-    raw_path = _raw_file(spark, workdir, raw_rows(spark, {"payment_type": None}))
-    raw = read_trip_month(spark, raw_path, "2024-01", with_position=True)
+    repeated_keys = trip_rows(spark, {"trip_id": 7}, {"trip_id": 7})
     with pytest.raises(ConstraintViolation):
-        loads.load_full(store, raw, "2024-01", NOW)
+        loads._checked_write(store, repeated_keys, "overwrite")
     assert store.trips().count() == 1
 
 
+def test_missing_payment_codes_load_and_are_reported(spark, workdir):
+    store = _store(spark, workdir, trip_rows(spark, {}))
+    raw_path = _raw_file(spark, workdir, raw_rows(spark, {"payment_type": None}, {}))
+    raw = read_trip_month(spark, raw_path, "2024-01", with_position=True)
+    assert loads.load_full(store, raw, "2024-01", NOW) == 2
+    rules = {r.rule: r.violations for r in integrity.trip_constraint_check(store.trips()).collect()}
+    assert rules["not_null:payment_type"] == 1
+
+
 def test_constraint_check_counts_each_rule(spark):
     trips = trip_rows(spark, {"trip_id": 1}, {"trip_id": 1}, {"trip_id": 2, "payment_type": None})
     got = {r.rule: (r.violations, r.passed) for r in integrity.trip_constraint_check(trips).collect()}
@@ -109,14 +117,15 @@ def test_constraint_check_counts_each_rule(spark):
 
 
 def test_failed_run_is_logged_and_raised(spark, workdir):
+    from pyspark.errors import AnalysisException
+
     store = _store(spark, workdir, trip_rows(spark, {}))
-    raw_path = _raw_file(spark, workdir, raw_rows(spark, {"payment_type": None}))
     wh_zones = spark.createDataFrame([], schemas.ZONES)
     payments = spark.createDataFrame([], schemas.PAYMENT_TYPES)
-    with pytest.raises(ConstraintViolation):
-        runs.monthly_trip_run(spark, raw_path, store, wh_zones, payments, "full", "2024-01", NOW)
+    with pytest.raises(AnalysisException):
+        runs.monthly_trip_run(spark, f"{workdir}/no-such-feed", store, wh_zones, payments, "full", "2024-01", NOW)
     (log,) = store.read("pipeline_logs").collect()
-    assert log.status == "FAILED" and "payment_type" in log.error_message and log.records_loaded == 0
+    assert log.status == "FAILED" and "no-such-feed" in log.error_message and log.records_loaded == 0
     assert log.execution_date == datetime(2024, 7, 1, 2, 0)
 
 
