@@ -162,3 +162,14 @@ def test_one_pass_alltime_rollups_equal_direct_builds(spark, sf001):
     for a, b in ((routes, rollups.route_efficiency(trips, zones, NOW, min_trips=10)), (heat, rollups.zone_heatmap(trips, zones, NOW))):
         assert a.count() == b.count()
         assert a.exceptAll(b).count() == 0
+
+
+def test_full_load_run_logs_and_publishes_views(spark, workdir):
+    store = _store(spark, workdir, trip_rows(spark, {}))
+    raw_path = _raw_file(spark, workdir, raw_rows(spark, {}, {}, {"fare_amount": 0.0}))
+    assert runs.full_load_run(spark, raw_path, store, "2024-01", NOW) == 2
+    (log,) = store.read("pipeline_logs").collect()
+    assert (log.status, log.pipeline_mode, log.records_loaded, log.error_message) == ("SUCCESS", "full", 2, None)
+    assert spark.table("daily_revenue").collect()[0].trips == 2
+    assert runs.append_load_run(spark, raw_path, store, "2024-01", NOW) == 2
+    assert store.trips().count() == 4 and store.read("pipeline_logs").count() == 2
