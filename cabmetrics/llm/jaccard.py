@@ -1,8 +1,8 @@
 """Groups of documents whose sets of word shingles are alike, found exactly and without all pairs.
 
 Two sets can only reach a similarity t if their sizes do, so sets meet within size bands. All sizes
-of a band limit how many elements two alike sets may differ in: d. Each set is cut by hash value
-into more than d segments, so alike sets must agree on a whole segment; sets that share none are
+of a band limit how many elements two alike sets may differ in. Each set is cut by hash value into
+more segments than that, so alike sets must agree on a whole segment; sets that share none are
 never compared. Sets that do meet are compared in tiles of bounded size. There, each set has a
 bitmap in which every element flips one bit. Bits that differ between two bitmaps count elements in
 which the sets differ, which bounds their overlap from above; pairs that pass are intersected
@@ -23,6 +23,7 @@ from cabmetrics.functions.sizing import bounded_broadcast
 from cabmetrics.llm.graphs import Parts, connected_components, group_tiles
 from cabmetrics.llm.words import SHINGLE_BITS, ShingleSets, mix, shingle_sets, small_batches
 
+SEGMENT_SIZE = 5
 BITMAP_BITS = 1024
 TILE_BYTES = 4 << 20
 COMPARED_AT_ONCE = 1 << 16
@@ -43,7 +44,7 @@ class Bands:
             self.low.append(max(1, math.floor(ratio ** (2 * i))))
             self.high.append(math.ceil(ratio ** (2 * i + 3)))
             self.differ.append((100 - percent) * 2 * self.high[-1] // (100 + percent))
-            self.segments.append(self.differ[-1] + 4 + math.ceil(0.12 * self.differ[-1]))
+            self.segments.append(max(self.differ[-1] + 3, math.ceil(self.high[-1] / SEGMENT_SIZE)))
             i += 1
 
     def of(self, size: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -62,29 +63,36 @@ def alike(size_a, size_b, shared, percent: int):
 def segment_keys(sets: ShingleSets, rows: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes under which the sets of ``rows`` meet: one per band, segment and content of the segment.
 
-    Two alike sets share a key. At most d segments of a band differ between them. If either set
-    fills more than d segments, one of those agrees. Sets that fill fewer also get keys for their
-    empty segments, so that two such sets agree on one of all segments.
+    A set gets keys for its segments of at least m elements, where m is as large as leaves more of
+    them than the d elements in which an alike set may differ. So one of them holds no difference.
+    The other set has the same content there, and a key for it too, unless its own m is larger; then
+    the same holds the other way round. Where even the segments with one element are too few, m is
+    0 and empty segments count. Large segments keep a widespread passage from making sets meet.
     """
     size = np.diff(sets.bounds)[rows]
     owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     bands = Bands(percent, int(size.max(initial=1)))
     for band, members in bands.of(size):
-        segments, differ = bands.segments[band], bands.differ[band]
-        count = size[members]
+        segments, count = bands.segments[band], size[members]
+        differ = (100 - percent) * (count + np.minimum(bands.high[band], count * 100 // percent)) // (100 + percent)
         first = np.cumsum(count) - count
         place = np.repeat(sets.bounds[rows[members]] - first, count) + np.arange(count.sum())
         value, owner = sets.values[place], np.repeat(np.arange(len(members)), count)
-        segment = (value.astype(np.float64) * (segments / 2.0**SHINGLE_BITS)).astype(np.int64)
-        slot = owner * segments + segment
+        slot = owner * segments + (value.astype(np.float64) * (segments / 2.0**SHINGLE_BITS)).astype(np.int64)
         start = np.flatnonzero(np.diff(slot, prepend=-1))
+        owner, segment = np.divmod(slot[start], segments)
+        held = np.diff(start, append=len(slot))
+        least, tried = np.zeros(len(members), np.int64), 1
+        while (enough := np.bincount(owner[held >= tried], minlength=len(members)) > differ).any():
+            least[enough] = tried
+            tried += 1
         content = np.add.reduceat(mix(value), start)
-        owners.append(rows[members[owner[start]]])
-        keys.append(mix(content ^ mix((np.uint64(band) << np.uint64(32)) + segment[start].astype(np.uint64))))
-        filled = np.bincount(owner[start], minlength=len(members))
-        for i in np.flatnonzero(filled <= differ):
-            a, b = np.searchsorted(owner[start], [i, i + 1])
-            empty = np.setdiff1d(np.arange(segments), segment[start[a:b]]).astype(np.uint64)
+        used = held >= least[owner]
+        owners.append(rows[members[owner[used]]])
+        keys.append(mix(content[used] ^ mix((np.uint64(band) << np.uint64(32)) + segment[used].astype(np.uint64))))
+        for i in np.flatnonzero(least == 0):
+            a, b = np.searchsorted(owner, [i, i + 1])
+            empty = np.setdiff1d(np.arange(segments), segment[a:b]).astype(np.uint64)
             owners.append(np.full(len(empty), rows[members[i]]))
             keys.append(mix(~mix((np.uint64(band) << np.uint64(32)) + empty)))
     return np.concatenate(owners), np.concatenate(keys)
