@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.llm import bpe, jaccard, near_vectors
+from cabmetrics.llm import bpe, jaccard, near_vectors, personal_data, secret_scan, spans
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +37,22 @@ def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None =
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _span_report(found: DataFrame, column: str, base: list[str]) -> DataFrame:
+    """Counts per base kind, a digest of the base spans, and all spans as text."""
+    own = F.filter(column, lambda s: s["kind"].isin(base))
+    counts = [spans.count_of(F.col(column), kind).alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts, F.sha2(spans.listed(own), 256).alias("base_sha256"), spans.listed(F.col(column)).alias("spans"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, tokens and keys."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return _span_report(secret_scan.find_secrets(docs).drop("text"), "secrets", ["assign", "access", "hex"])
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds mail and network addresses, card, phone and account numbers."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return _span_report(personal_data.find_personal_data(docs).drop("text"), "personal_data", ["email", "ip", "card", "phone"])
