@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.llm import bpe, jaccard, near_vectors, personal_data, secret_scan, spans
+from cabmetrics.llm import bpe, chats, decontamination, jaccard, near_vectors, personal_data, secret_scan, sharding, spans, url_lists
+
+SHARD_BYTES = 64 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +58,38 @@ def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds mail and network addresses, card, phone and account numbers."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return _span_report(personal_data.find_personal_data(docs).drop("text"), "personal_data", ["email", "ip", "card", "phone"])
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document, with shards of at most 64 MB of text."""
+    docs = read_table(spark, folder, "documents").select("doc_id", F.octet_length("text").alias("bytes"))
+    return sharding.assign_shards(docs, SHARD_BYTES, ["doc_id"], F.col("bytes"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark passage found in a document."""
+    return decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def formatted_chat_report(rows: DataFrame) -> DataFrame:
+    """Counts and digests of formatted conversations, from a table with one row per turn.
+
+    All are read back from the formatted text: the turns, and the text under the loss mask.
+    """
+    formatted = chats.format_chats(chats.canonical_turns(chats.turns_by_row(rows)))
+    turns = chats.read_chat(F.col("formatted"))
+    learned = chats.learned_text(F.col("formatted"), F.col("loss"))
+    line = lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))
+    return formatted.select(
+        "conv_id",
+        F.size(turns).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform(turns, line), ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def judged_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """The list entry in force for each captured page when it was fetched."""
+    return url_lists.judge_captures(captures, entries).select("page_id", "url", "fetched_at", "verdict", "listed_host")
