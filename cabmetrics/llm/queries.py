@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.llm import bpe, chats, decontamination, jaccard, near_vectors, personal_data, secret_scan, sharding, spans, url_lists
+from cabmetrics.llm import bpe, chats, decontamination, jaccard, near_vectors, personal_data, secret_scan, sharding, spans, toxicity, url_lists
 
 SHARD_BYTES = 64 << 20
 
@@ -93,3 +93,20 @@ def formatted_chat_report(rows: DataFrame) -> DataFrame:
 def judged_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """The list entry in force for each captured page when it was fetched."""
     return url_lists.judge_captures(captures, entries).select("page_id", "url", "fetched_at", "verdict", "listed_host")
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept from training: a fifth of all, by the checksum of the id's text."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, spark: SparkSession, folder: str) -> toxicity.Model:
+    """A model trained on the labels of documents that are not held out."""
+    return toxicity.train(docs, read_table(spark, folder, "labels").where(~held_out(F.col("doc_id"))))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document, by a model that has not seen the held-out ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(docs, spark, folder), into="score")
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
