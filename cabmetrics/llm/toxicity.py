@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cabmetrics.llm.words import PUNCTUATION, split_words
 
-TRAINING_ROWS = 6000
+TRAINING_ROWS = 4000
 TRAINING_CHARS = 20_000
 BUCKETS = 1 << 17
 PREFIXES = (3, 4, 5, 6, 7)
@@ -44,10 +44,14 @@ class Windows(NamedTuple):
 
 
 def windows_of(texts: pa.Array) -> Windows:
-    words = split_words(texts, PUNCTUATION, PREFIXES)
-    kinds = [words.hash, *words.prefixes.values()]
-    features = np.stack([(k >> np.uint64(20 + i)) % np.uint64(BUCKETS) for i, k in enumerate(kinds)], 1).astype(np.int32)
-    count = np.bincount(words.row, minlength=len(texts))
+    rows, features = [np.zeros(0, np.int64)], [np.zeros((0, 1 + len(PREFIXES)), np.int32)]
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        words = split_words(texts.slice(at, TEXTS_AT_ONCE), PUNCTUATION, PREFIXES)
+        kinds = [words.hash, *words.prefixes.values()]
+        features.append(np.stack([((k >> np.uint64(20 + i)) % np.uint64(BUCKETS)).astype(np.int32) for i, k in enumerate(kinds)], 1))
+        rows.append(words.row + at)
+    row, features = np.concatenate(rows), np.concatenate(features)
+    count = np.bincount(row, minlength=len(texts))
     windows = np.maximum(0, -(-(count - WINDOW) // STRIDE)) + 1
     row = np.repeat(np.arange(len(texts)), windows)
     place = (np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)) * STRIDE
@@ -74,24 +78,20 @@ class Network:
 
     def score(self, windows: Windows) -> np.ndarray:
         """The network's output for each window."""
-        w = self.weights
-        words = w["table"][windows.features[:, 0]]
-        for k in range(1, windows.features.shape[1]):
-            words = words + w["table"][windows.features[:, k]]
-        words = np.concatenate((words, np.zeros((1, INPUTS), np.float32)))
-        out = np.zeros(len(windows.start), np.float32)
-        order = np.argsort(windows.size, kind="stable")
-        for low in range(0, len(order), AT_ONCE):
-            some = order[low : low + AT_ONCE]
-            out[some] = self.forward(*self._laid_out(words, windows, some))[0]
+        table, out = self.weights["table"], np.zeros(len(windows.start), np.float32)
+        for low in range(0, len(out), 4 * AT_ONCE):
+            start, size = windows.start[low : low + 4 * AT_ONCE], windows.size[low : low + 4 * AT_ONCE]
+            first = start[0]
+            words = np.zeros((start[-1] + size[-1] - first + 1, INPUTS), np.float32)  # the last stands for no word
+            for k in range(windows.features.shape[1]):
+                words[:-1] += table[windows.features[first : first + len(words) - 1, k]]
+            order = np.argsort(size, kind="stable")
+            for some in np.array_split(order, range(AT_ONCE, len(order), AT_ONCE)):
+                there = np.arange(WINDOW)[:, None] < size[some]
+                x = words[np.where(there, start[some] - first + np.arange(WINDOW)[:, None], len(words) - 1)]
+                out[low + some] = self.forward(x, there)[0]
         return out
 
-    def _laid_out(self, words: np.ndarray, windows: Windows, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Words of some windows by position, and which positions hold one."""
-        step = np.arange(WINDOW)[:, None]
-        there = step < windows.size[some]
-        return words[np.where(there, windows.start[some] + step, len(words) - 1)], there
-
     def forward(self, x: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, tuple]:
         """Outputs for windows laid out as position, window, input; and what ``backward`` needs."""
         w, steps, full = self.weights, {}, there.all()
@@ -187,12 +187,12 @@ def _highest(outputs: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
 def starting_table(windows: Windows, toxic: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Input vectors whose first number tells how much oftener toxic texts hold a word or prefix."""
     table = random.normal(0, 0.05, (BUCKETS, INPUTS)).astype(np.float32)
-    text = np.zeros(len(windows.features), np.int64)
-    text[windows.start[windows.size > 0]] = windows.row[windows.size > 0]
-    text = np.maximum.accumulate(text)
-    seen = np.unique((text[:, None] * BUCKETS + windows.features).ravel())
-    held, by_toxic = seen % BUCKETS, toxic[seen // BUCKETS] > 0
-    often, rare = (np.bincount(held[side], minlength=BUCKETS) for side in (by_toxic, ~by_toxic))
+    often, rare = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    ends = np.append(np.flatnonzero(np.diff(windows.row)), len(windows.row) - 1)
+    first = 0
+    for text, end in enumerate(windows.start[ends] + windows.size[ends]):
+        (often if toxic[text] else rare)[np.unique(windows.features[first:end])] += 1
+        first = end
     share = toxic.mean()
     odds = np.log((often + 5 * share) / (rare + 5 * (1 - share)) * (1 - share) / share)
     table[:, 0] = np.where(often + rare >= 4, odds, 0) / 4
