@@ -44,7 +44,7 @@ def weekday_name(d: str | Column) -> Column:
 def year_month(d: str | Column) -> Column:
     """``yyyy-MM`` of a date or timestamp; NULL stays NULL."""
     c = _col(d)
-    return F.format_string("%04d-%02d", F.year(c), F.month(c))
+    return F.when(c.isNotNull(), F.format_string("%04d-%02d", F.year(c), F.month(c)))
 
 
 def month_ordinal(d: str | Column) -> Column:

@@ -164,7 +164,11 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
 
 
 def cap_outliers(df: DataFrame) -> DataFrame:
-    """Cap fare and total at 500 and clamp the tip to 0-200; rows are kept."""
+    """Cap fare and total at 500 and clamp the tip to 0-200; rows are kept.
+
+    Runs before amounts are rounded to decimals, so that one too large for the stored type is capped
+    rather than lost.
+    """
     fare, total, tip = F.col("fare_amount"), F.col("total_amount"), F.col("tip_amount")
     return df.withColumns(
         {
@@ -197,9 +201,9 @@ def clean_trips(raw: DataFrame, month: str | None = None, own_month: bool = Fals
         df = filter_month(df, None)
     df = filter_duration(df)
     df = fill_charges(df)
+    df = cap_outliers(df)
     df = round_amounts(df)
     df = drop_incomplete(df)
-    df = cap_outliers(df)
     tail = ["file_month"] if keep_file_month else []
     hidden = [c for c in df.columns if c.startswith("_")]
     return df.select(*schemas.CLEAN_COLUMNS, *tail, *hidden)
@@ -228,10 +232,12 @@ def clean_own_months(raw: DataFrame) -> DataFrame:
 
 def uncleaned_trips(raw: DataFrame) -> DataFrame:
     """Raw records with trip names, amounts rounded to 2 places and duration derived, but
-    nothing filtered, filled or capped: the input of the data-quality checks."""
-    df = normalize_columns(raw, keep=["file_month"])
-    df = derive_duration(df)
-    return round_amounts(df)
+    nothing filtered, filled or capped: the input of the data-quality checks. An amount beyond the
+    stored type's range keeps its sign and takes the type's largest value."""
+    df = derive_duration(normalize_columns(raw, keep=["file_month"]))
+    most = 99_999_999.99
+    within = {c: F.when(F.col(c).isNotNull(), F.greatest(F.lit(-most), F.least(F.lit(most), F.col(c)))) for c in _RAW_DOUBLES}
+    return round_amounts(df.withColumns(within))
 
 
 REJECT_RULES = ["not_positive", "outside_month", "bad_duration", "kept"]

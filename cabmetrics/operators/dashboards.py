@@ -18,7 +18,7 @@ from cabmetrics import schemas
 from cabmetrics.functions.dates import WEEKDAYS, month_ordinal, ntz, parse_time
 from cabmetrics.functions.numeric import count_where, mean_of, percent_of, ratio_of_means, total_of, row_count
 from cabmetrics.functions.sampling import in_sample
-from cabmetrics.functions.sizing import bounded_broadcast, row_count_at_most
+from cabmetrics.functions.sizing import row_count_at_most
 from cabmetrics.operators.common import pickups_between, trip_date, trip_hour
 from cabmetrics.sources.lookups import UNMATCHED, payment_names, zone_columns
 
@@ -184,7 +184,7 @@ def zone_trip_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .groupBy(F.col("pickup_location_id").alias("location_id"))
         .agg(row_count().alias("trips"))
     )
-    return zones.select("location_id", "zone", "borough").join(bounded_broadcast(counts), "location_id", "left").select(
+    return zones.select("location_id", "zone", "borough").join(counts, "location_id", "left").select(
         "location_id", "zone", "borough", F.coalesce(F.col("trips"), F.lit(0)).cast("long").alias("trips")
     )
 

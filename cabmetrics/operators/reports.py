@@ -116,12 +116,12 @@ def fare_anomalies(trips: DataFrame, z: float = 3.0, limit: int = 1000) -> DataF
     """Trips whose total lies more than ``z`` population standard deviations from their pickup
     zone's mean, strongest first, at most ``limit`` rows.
 
-    Zone statistics are one aggregation; they are cached, their size is checked, and they are
+    Zone statistics are one aggregation; once the number of zones is known to be small they are
     broadcast back to the trips, so no trip is shuffled and the busiest zone causes no skew. A
     window over zones would instead shuffle every trip onto a few hot keys.
     """
-    stats = zone_total_stats(trips).cache()
-    if row_count_at_most(stats, MAX_BROADCAST_ROWS):
+    stats = zone_total_stats(trips)
+    if row_count_at_most(trips.select("pickup_location_id").distinct(), MAX_BROADCAST_ROWS):
         stats = F.broadcast(stats)
     score = F.abs(F.col("total_amount").cast("double") - F.col("__mean")) / F.col("__std")
     return (

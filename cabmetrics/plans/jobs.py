@@ -279,8 +279,8 @@ def assign_trip_ids(spark: SparkSession, root: str, month: str = "2024-03") -> D
     """Cleaned trips of a month keyed above the largest key already in the trip table."""
     wh = _wh(spark, root)
     start = int(wh.trips().agg(F.max("trip_id")).first()[0] or 0) + 1
-    cleaned = cleaning.clean_trip_month(wh.raw_trips(with_position=True), month)
-    return integrity.assign_trip_ids(cleaned, start)
+    raw = wh.raw_trips(with_position=True).where(F.col("file_month") == month)
+    return integrity.assign_trip_ids(cleaning.clean_trip_month(raw, month), start, integrity.file_offsets(raw, start))
 
 
 def register_report_views(spark: SparkSession, root: str) -> DataFrame:

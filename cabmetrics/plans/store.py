@@ -83,6 +83,11 @@ class TripStore:
             return self.next_id("trips")
         return max(int(top) + 1, 1)
 
+    def reserve_trip_ids(self, rows: DataFrame) -> None:
+        """Log the keys of rows about to be written, so that no later load uses them again."""
+        used = rows.agg(F.min("trip_id").alias("first_id"), F.max("trip_id").alias("last_id"), F.count("*").alias("rows"))
+        used.where("rows > 0").write.mode("append").parquet(self.path(KEY_RANGES))
+
     def next_id(self, table: str, exclude_months: Iterable[str] = ()) -> int:
         """One more than the largest key of a table, ignoring the given ``pickup_month``s."""
         df = self.read(table)

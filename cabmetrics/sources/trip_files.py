@@ -8,6 +8,9 @@ month stores as int is read as the declared double.
 
 from __future__ import annotations
 
+import warnings
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ def read_raw_trips(spark: SparkSession, path: str | list[str], with_position: bo
     """Scan raw trip records with the declared raw schema.
 
     With ``with_position`` the frame also carries the file path and the row's index inside that
-    file, which :func:`cabmetrics.operators.keys.assign_trip_ids` turns into ordered keys.
+    file, which :func:`cabmetrics.operators.integrity.assign_trip_ids` turns into ordered keys.
     """
     paths = [path] if isinstance(path, str) else list(path)
     df = spark.read.schema(schemas.RAW_TRIPS).parquet(*paths)
@@ -53,6 +56,30 @@ def read_trip_range(
     return read_raw_trips(spark, path, with_position).where(F.col("file_month").isin(months))
 
 
-def raw_months(df: DataFrame) -> DataFrame:
-    """The distinct ``file_month`` values of a raw frame (one row per monthly file)."""
-    return df.select("file_month").distinct()
+def delivered_names(spark: SparkSession, folder: str) -> dict[str, str | None]:
+    """Each file or dataset directly under ``folder``, with the month in its name if there is one."""
+    root = folder.rstrip("/")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path")
+    below = F.substring_index(F.substring_index("path", f"/{root.rsplit('/', 1)[-1]}/", -1), "/", 1)
+    month = F.regexp_extract("name", r"(?<!\d)(\d{4}-(?:0[1-9]|1[0-2]))(?!\d)", 1)
+    return {name: found or None for name, found in files.select(below.alias("name")).distinct().select("name", month).collect()}
+
+
+def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw trip records of monthly files as delivered, such as ``trips_2024-03.parquet``.
+
+    ``file_month`` comes from the name. Each file is read with its own types and brought to the
+    declared ones; columns match by name in any case and position, missing ones are NULL and unknown
+    ones are left out. A file without a month in its name is not read, and a warning names it.
+    """
+    months = delivered_names(spark, folder)
+    if undated := sorted(name for name, month in months.items() if month is None):
+        warnings.warn(f"not read, no month in the name: {', '.join(undated)}", stacklevel=2)
+    frames = [spark.createDataFrame([], schemas.RAW_TRIPS)]
+    for name, month in sorted(months.items()):
+        if month is not None:
+            own = spark.read.parquet(f"{folder.rstrip('/')}/{name}")
+            have = {c.lower(): F.col(f"`{c}`") for c in own.columns} | {"file_month": F.lit(month)}
+            typed = [have.get(f.name.lower(), F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.RAW_TRIPS.fields]
+            frames.append(own.select(*typed))
+    return reduce(DataFrame.unionAll, frames[1:] or frames)

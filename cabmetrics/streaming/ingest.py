@@ -18,6 +18,7 @@ Three jobs share the source:
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -102,30 +103,33 @@ def scheduled_refresh(
     """The daily job: take in newly landed monthly files and, per micro-batch, replace their
     months in the trip table, refresh the rollups, and append quality and run logs.
 
-    Each batch names its files; they are re-read as a batch scan with file positions, so keys,
-    pushdown and cleaning are those of the batch loads. Replacing months is idempotent, so a
+    Each batch names the months of its new files. These months are rebuilt from all of their files in
+    the landing folder, earlier and later ones included, by a batch scan with file positions; so a
+    month may come in any number of files, on any days. Replacing months is idempotent, so a
     batch replayed after a crash ends in the same state; a batch whose work finished before the
-    crash is recognized by its entry in the batch ledger (``<checkpoint>-batches``, written last)
-    and not run twice, so its log rows are not appended again. Returns the number of batches run.
+    crash is recognized by its entry in the batch ledger (``<checkpoint>-batches``, written last,
+    under the id that the checkpoint holds for this query) and not run twice, so its log rows are not appended again. Returns the number of batches run.
     """
     files_stream = raw_file_stream(spark, landing).select(F.col("_metadata.file_path").alias("path"))
     ledger = f"{checkpoint.rstrip('/')}-batches"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        done = f"{ledger}/batch_id={batch_id}"
+        query_id = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+        done = f"{ledger}/{query_id}/batch_id={batch_id}"
         if _batch_done(spark, done):
             return
         paths = sorted(r[0] for r in batch.select("path").distinct().collect())
         if not paths:
             return
-        raw = read_raw_trips(spark, paths, with_position=True)
-        months = sorted(r[0] for r in raw.select("file_month").distinct().collect() if r[0] is not None)
+        new = read_raw_trips(spark, paths)
+        months = sorted(r[0] for r in new.select("file_month").distinct().collect() if r[0] is not None)
+        raw = read_raw_trips(spark, landing, with_position=True).where(F.col("file_month").isin(months))
 
         def work(run: RunRecorder) -> None:
             cleaned = clean_own_months(raw).drop("file_month")
             run.records = replace_months(store, raw, months, now, cleaned=cleaned)
             refresh_rollups(store, zones, payment_types, months, now)
-            append_quality_log(store, read_raw_trips(spark, paths))
+            append_quality_log(store, new)
 
         RunRecorder(store, "incremental", now)(work)
         spark.createDataFrame([(p,) for p in paths], "path string").coalesce(1).write.mode("overwrite").parquet(done)

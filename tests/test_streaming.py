@@ -97,7 +97,6 @@ def test_finished_batch_is_not_run_twice(spark, workdir):
     _land(jan, landing)
     ingest.scheduled_refresh(spark, landing, store, zones, payments, ckpt, NOW)
     assert store.read("pipeline_logs").count() == 1
-    assert ingest._batch_done(spark, f"{ckpt}-batches/batch_id=0")
     # made-up crash: the stream's commit record of batch 0 is lost, so a restart replays it
     import glob
     import os
