@@ -25,9 +25,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabmetrics.llm.words import in_small_batches
+
 SHORT_WORD_BYTES = 40
-MAX_CACHED_WORDS = 400_000
-BATCH_ROWS = 1000
+MAX_CACHED_WORDS = 150_000
 NO_PAIR = np.iinfo(np.int32).max
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -218,8 +219,7 @@ def _per_batch(work: Callable[[Vocabulary, pa.Array], pa.Array], description: st
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(description)
         for batch in batches:
-            parts = [work(vocabulary, batch.slice(at, BATCH_ROWS)) for at in range(0, max(len(batch), 1), BATCH_ROWS)]
-            yield pa.concat_arrays(parts)
+            yield work(vocabulary, batch)
 
     return run
 
@@ -240,7 +240,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "to
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return run(batches)
 
-    return docs.withColumn(into, token_ids(F.col(text)))
+    return in_small_batches(docs).withColumn(into, token_ids(F.col(text)))
 
 
 def decode(docs: DataFrame, vocabulary: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
@@ -255,4 +255,4 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "token_ids", into: str =
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return run(batches)
 
-    return docs.withColumn(into, decoded(F.col(ids)))
+    return in_small_batches(docs).withColumn(into, decoded(F.col(ids)))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabmetrics.functions.sizing import bounded_broadcast
-from cabmetrics.llm.words import PUNCTUATION, mix, small_batches, split_words
+from cabmetrics.llm.words import PUNCTUATION, in_small_batches, mix, small_batches, split_words
 
 MASKS = ("1101110111", "1110110111", "1011101111")
 FILTER_BITS = 22
@@ -85,7 +85,7 @@ def find_passages(
             yield _regions(batch.column("id"), words.row, words.hash, np.concatenate(places), np.concatenate(keys))
 
     id_type = docs.schema[id_column].dataType.simpleString()
-    source = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
+    source = in_small_batches(docs).select(F.col(id_column).alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
     near = source.mapInArrow(regions, f"id {id_type}, first_word long, words binary, at array<int>, seed array<long>")
     near = near.withColumn("region", F.monotonically_increasing_id()).checkpoint()
     hits = near.select("region", F.explode(F.arrays_zip("at", "seed")).alias("s")).select("region", "s.at", "s.seed")

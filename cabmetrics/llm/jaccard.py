@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cabmetrics.functions.sizing import bounded_broadcast
 from cabmetrics.llm.graphs import Parts, connected_components, group_tiles
-from cabmetrics.llm.words import SHINGLE_BITS, ShingleSets, mix, shingle_sets, small_batches
+from cabmetrics.llm.words import SHINGLE_BITS, ShingleSets, in_small_batches, mix, shingle_sets, small_batches
 
 SEGMENT_SIZE = 5
 BITMAP_BITS = 1024
@@ -113,7 +113,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, n_words: int = 5, id_colu
     their own text. A row without an id links with nothing and has a null component. An empty table
     gives an empty result. Other columns are ignored.
     """
-    source = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    source = in_small_batches(docs).select(F.col(id_column).alias("id"), F.col(text).alias("text"))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):

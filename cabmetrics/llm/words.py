@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 PIECE_BYTES = 1 << 18
 LOOK_BYTES = 1 << 12
@@ -27,6 +28,20 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
 BATCH_BYTES = 4 << 20
+BATCH_ROWS = 1000
+ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def in_small_batches(table: DataFrame) -> DataFrame:
+    """``table``, after telling its session to hand at most ``BATCH_ROWS`` rows at once to Python.
+
+    Whole texts are long, and an executor holds a batch several times on its way to Python and back.
+    A smaller number that the session already has stays.
+    """
+    rows = int(table.sparkSession.conf.get(ROWS_SETTING))
+    if rows <= 0 or rows > BATCH_ROWS:
+        table.sparkSession.conf.set(ROWS_SETTING, str(BATCH_ROWS))
+    return table
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
