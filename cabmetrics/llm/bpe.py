@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabmetrics.llm.words import in_small_batches
+from cabmetrics.llm.words import in_small_batches, release_memory
 
 SHORT_WORD_BYTES = 40
 MAX_CACHED_WORDS = 150_000
@@ -220,6 +220,8 @@ def _per_batch(work: Callable[[Vocabulary, pa.Array], pa.Array], description: st
         vocabulary = _vocabulary(description)
         for batch in batches:
             yield work(vocabulary, batch)
+        vocabulary.clear()
+        release_memory()
 
     return run
 

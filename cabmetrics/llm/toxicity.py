@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabmetrics.llm.words import PUNCTUATION, in_small_batches, split_words
+from cabmetrics.llm.words import PUNCTUATION, in_small_batches, release_memory, split_words
 
 TRAINING_ROWS = 4000
 TRAINING_CHARS = 20_000
@@ -266,5 +266,6 @@ def score(docs: DataFrame, model: Model, text: str = "text", into: str = "toxici
         for batch in batches:
             parts = [shared.value.scores(batch.slice(at, TEXTS_AT_ONCE)) for at in range(0, len(batch), TEXTS_AT_ONCE)]
             yield pa.array(np.concatenate(parts) if parts else [], pa.float64())
+        release_memory()
 
     return in_small_batches(docs).withColumn(into, toxicity(F.col(text)))

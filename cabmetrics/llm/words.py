@@ -8,6 +8,7 @@ needs little more memory than its own bytes and its word hashes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -44,6 +45,14 @@ def in_small_batches(table: DataFrame) -> DataFrame:
     return table
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system at a task's end; idle Python workers would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``BATCH_BYTES`` of text, or a single longer text."""
     for batch in batches:
@@ -54,6 +63,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa
             stop = max(at + 1, int(np.searchsorted(size, done + BATCH_BYTES, "right")))
             yield batch.slice(at, stop - at)
             at = stop
+    release_memory()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
