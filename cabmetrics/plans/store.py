@@ -7,6 +7,7 @@ Layout under one root folder (any Hadoop-compatible URI):
     data_quality_logs/   append-only quality log
     pipeline_logs/       append-only run history
     trip_key_ranges/     first and last trip_id of every trip write (a few rows per load)
+    tolerated_rows/      how many rows of each load broke a rule that the load tolerates
 
 Writes only ever go through Spark's writers: whole-table overwrite, dynamic partition overwrite
 (only the partitions present in the new data are replaced), or append. A month that must end
@@ -19,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabmetrics import schemas
+from cabmetrics.functions.dates import instant
 
 # Rows per output file; keeps files a few hundred MB at most whatever a task holds.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -42,6 +45,9 @@ KEY_RANGE_SCHEMA = T.StructType(
     ]
 )
 
+TOLERATED_ROWS = "tolerated_rows"
+TOLERATED_ROWS_SCHEMA = "loaded_at timestamp, rule string, violations bigint"
+
 
 @dataclass
 class TripStore:
@@ -88,6 +94,21 @@ class TripStore:
         used = rows.agg(F.min("trip_id").alias("first_id"), F.max("trip_id").alias("last_id"), F.count("*").alias("rows"))
         used.where("rows > 0").write.mode("append").parquet(self.path(KEY_RANGES))
 
+    # --- tolerated violations ------------------------------------------------------------
+
+    def record_tolerated(self, violations: dict[str, int], now: str | datetime) -> None:
+        """Note how many rows of a load broke each rule that it tolerates; nothing if none did."""
+        if violations:
+            found = self.spark.createDataFrame(list(violations.items()), "rule string, violations bigint")
+            found.select(instant(now).alias("loaded_at"), "*").coalesce(1).write.mode("append").parquet(self.path(TOLERATED_ROWS))
+
+    def tolerated_rows(self) -> DataFrame:
+        """``loaded_at``, ``rule`` and ``violations`` of every load that tolerated some rows."""
+        try:
+            return self.spark.read.schema(TOLERATED_ROWS_SCHEMA).parquet(self.path(TOLERATED_ROWS))
+        except AnalysisException:
+            return self.spark.createDataFrame([], TOLERATED_ROWS_SCHEMA)
+
     def next_id(self, table: str, exclude_months: Iterable[str] = ()) -> int:
         """One more than the largest key of a table, ignoring the given ``pickup_month``s."""
         df = self.read(table)

@@ -16,7 +16,8 @@ from cabmetrics.plans.store import TripStore
 from cabmetrics.plans.tables import create_tables
 from cabmetrics.plans.warehouse import Warehouse
 from cabmetrics.sources.trip_files import read_trip_month, read_trip_range
-from rows import raw_rows, trip_rows
+from cabmetrics.streaming import ingest
+from rows import raw_rows, trip_rows, zones
 
 NOW = "2024-07-01 02:00:00"
 
@@ -94,7 +95,7 @@ def test_constraint_violation_aborts_and_keeps_table(spark, workdir):
     store = _store(spark, workdir, trip_rows(spark, {}))
     repeated_keys = trip_rows(spark, {"trip_id": 7}, {"trip_id": 7})
     with pytest.raises(ConstraintViolation):
-        loads._checked_write(store, repeated_keys, "overwrite")
+        loads._checked_write(store, repeated_keys, "overwrite", NOW)
     assert store.trips().count() == 1
 
 
@@ -105,6 +106,10 @@ def test_missing_payment_codes_load_and_are_reported(spark, workdir):
     assert loads.load_full(store, raw, "2024-01", NOW) == 2
     rules = {r.rule: r.violations for r in integrity.trip_constraint_check(store.trips()).collect()}
     assert rules["not_null:payment_type"] == 1
+    assert [tuple(r) for r in store.tolerated_rows().select("rule", "violations").collect()] == [("not_null:payment_type", 1)]
+    with pytest.raises(ConstraintViolation, match="payment_type=1"):
+        loads.load_full(store, raw, "2024-01", NOW, tolerated=())
+    assert store.trips().count() == 2
 
 
 def test_constraint_check_counts_each_rule(spark):
@@ -153,6 +158,13 @@ def test_dedupe_keeps_first_copy_and_is_stable(spark, workdir):
     assert runs.dedupe_trip_table(store) == 0
 
 
+def test_dedupe_covers_trips_without_a_month(spark, workdir):
+    undated = {"pickup_datetime": None, "pickup_month": None}
+    store = _store(spark, workdir, trip_rows(spark, undated, undated, {}))
+    runs.dedupe_trip_table(store)
+    assert sorted(r.trip_id for r in store.trips().collect()) == [1, 3]
+
+
 def test_one_pass_alltime_rollups_equal_direct_builds(spark, sf001):
     from cabmetrics.operators import rollups
 
@@ -173,3 +185,44 @@ def test_full_load_run_logs_and_publishes_views(spark, workdir):
     assert spark.table("daily_revenue").collect()[0].trips == 2
     assert runs.append_load_run(spark, raw_path, store, "2024-01", NOW) == 2
     assert store.trips().count() == 4 and store.read("pipeline_logs").count() == 2
+
+
+def _lookups(spark):
+    return zones(spark), spark.createDataFrame([(1, "Card")], schemas.PAYMENT_TYPES)
+
+
+def test_monthly_run_loads_refreshes_and_logs(spark, workdir):
+    store = _store(spark, workdir, trip_rows(spark, {"trip_id": 40}))
+    raw_path = _raw_file(spark, workdir, raw_rows(spark, {}, {"fare_amount": 20.0}, {"fare_amount": 0.0}))
+    log = runs.monthly_trip_run(spark, raw_path, store, *_lookups(spark), "incremental", "2024-01", NOW).first()
+    assert (log.status, log.pipeline_mode, log.records_loaded, log.error_message) == ("SUCCESS", "incremental", 2, None)
+    assert log.execution_date == datetime(2024, 7, 1, 2, 0)
+    assert store.trips().count() == 3
+    assert [r.trips for r in spark.table("daily_revenue").collect()] == [3]
+    (day,) = store.read("payment_analysis").collect()
+    assert day.transaction_count == 3 and str(day.avg_fare) == "13.33"
+    assert store.read("data_quality_logs").count() == 1
+
+
+def test_month_runs_replace_their_months_only(spark, workdir):
+    november = {"pickup_datetime": datetime(2023, 11, 5, 8, 0), "dropoff_datetime": datetime(2023, 11, 5, 8, 9)}
+    february = {"tpep_pickup_datetime": datetime(2024, 2, 5, 8, 0), "tpep_dropoff_datetime": datetime(2024, 2, 5, 8, 9), "file_month": "2024-02"}
+    store = _store(spark, workdir, trip_rows(spark, november, {}, {}, {}))
+    raw_path = _raw_file(spark, workdir, raw_rows(spark, {}, february, february))
+    by_month = lambda trips: {r.pickup_month: r["count"] for r in trips.groupBy("pickup_month").count().collect()}
+    assert by_month(runs.replace_months_run(spark, raw_path, store, ["2024-01"], NOW)) == {"2023-11": 1, "2024-01": 1}
+    rebuilt = runs.history_rebuild(spark, raw_path, store, *_lookups(spark), "2023-12", "2024-03", NOW)
+    assert by_month(rebuilt) == {"2023-11": 1, "2024-01": 1, "2024-02": 2}
+    assert rebuilt.select("trip_id").distinct().count() == 4
+    assert {r.year_month: r.trip_volume for r in store.read("monthly_metrics").collect()}["2024-02"] == 2
+    assert [(r.status, r.records_loaded) for r in store.read("pipeline_logs").orderBy("log_id").collect()] == [("SUCCESS", 1), ("SUCCESS", 3)]
+
+
+def test_promoted_months_hold_their_ingested_rows(spark, workdir):
+    store = _store(spark, f"{workdir}/store", trip_rows(spark, {}, {}, {}))
+    raw_rows(spark, {}, {"fare_amount": 30.0}, {"fare_amount": 0.0}).write.parquet(f"{workdir}/landing")
+    ingest.ingest_new_files(spark, f"{workdir}/landing", f"{workdir}/clean", f"{workdir}/ckpt")
+    ingested = ingest.read_ingested(spark, f"{workdir}/clean")
+    for _ in range(2):
+        assert ingest.promote_months(store, ingested, ["2024-01"], NOW) == 2
+        assert sorted(float(r.fare_amount) for r in store.trips().collect()) == [10.0, 30.0]
