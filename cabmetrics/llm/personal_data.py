@@ -44,6 +44,38 @@ class Kind(NamedTuple):
         return F.lit(self.certain) + F.when(near, (1 - self.certain) / 2).otherwise(0.0)
 
 
+# How long the account numbers of each country are, in characters without spaces.
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def account_pattern() -> str:
+    """Account numbers, grouped by spaces or not, that end where their country's length says.
+
+    A word or number that follows is therefore never taken for a part of one.
+    """
+    of_length = [rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in ACCOUNT_LENGTHS.items()]
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(of_length)})(?![A-Za-z0-9])"
+
+
 # Patterns begin only where no earlier start could match, and never give back what they took, so
 # that long runs of letters or digits take time in proportion to their length.
 KINDS = [
@@ -57,7 +89,7 @@ KINDS = [
     ),
     Kind("card", r"[0-9](?:[\x20-]?[0-9]){11,}+", lambda s: (F.length(digits(s)) <= 19) & luhn(digits(s)), 0.7, "card|visa|credit|payment|pay"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: F.length(digits(s)).between(9, 15), 0.6, "phone|call|tel|fax|mobile"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", lambda s: mod_97(F.replace(s["found"], F.lit(" "), F.lit(""))), 0.9, "iban|bank|account|transfer"),
+    Kind("iban", account_pattern(), lambda s: mod_97(F.replace(s["found"], F.lit(" "), F.lit(""))), 0.9, "iban|bank|account|transfer"),
 ]
 
 
