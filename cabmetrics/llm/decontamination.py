@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from cabmetrics.functions.sizing import bounded_broadcast
 from cabmetrics.llm.words import PUNCTUATION, in_small_batches, mix, small_batches, split_words
 
-MASKS = ("1101110111", "1110110111", "1011101111")
+# Chosen together: however the replaced words of a passage lie, one of these fits between them.
+MASKS = ("1111011", "1110100011", "10011111", "111101001")
 FILTER_BITS = 22
-AROUND = 64
 MIN_WORDS = 12
 MISMATCH_COST = 4
 
@@ -72,6 +72,7 @@ def find_passages(
     prepared = items.mapInArrow(item_seeds, f"item {item_type}, item_words binary, at array<int>, seed array<long>").checkpoint()
     item_keys = prepared.select("item", F.explode(F.arrays_zip("at", "seed")).alias("s")).select("item", F.col("s.at").alias("item_at"), F.col("s.seed").alias("seed"))
     known = _filter(item_keys)
+    around = (prepared.agg(F.max(F.octet_length("item_words"))).first()[0] or 0) // 8
 
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -82,7 +83,7 @@ def find_passages(
                 hit = known[a] & known[b]
                 places.append(starts[hit])
                 keys.append(key[hit])
-            yield _regions(batch.column("id"), words.row, words.hash, np.concatenate(places), np.concatenate(keys))
+            yield _regions(batch.column("id"), words.row, words.hash, np.concatenate(places), np.concatenate(keys), around)
 
     id_type = docs.schema[id_column].dataType.simpleString()
     source = in_small_batches(docs).select(F.col(id_column).alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
@@ -98,7 +99,7 @@ def find_passages(
             found = []
             for i, (own, item) in enumerate(zip(batch.column("words").to_pylist(), batch.column("item_words").to_pylist(), strict=True)):
                 start, length, equal = longest_passage(np.frombuffer(own, np.uint64), np.frombuffer(item, np.uint64), shift[i])
-                if equal >= MIN_WORDS:
+                if equal:
                     found.append((i, first[i] + start, length, equal))
             at = pa.array([f[0] for f in found], pa.int64())
             numbers = [pa.array([f[k] for f in found], pa.int64()) for k in (1, 2, 3)]
@@ -119,16 +120,19 @@ def _filter(item_keys: DataFrame) -> np.ndarray:
     return known.ravel()
 
 
-def _regions(ids: pa.Array, row: np.ndarray, hashes: np.ndarray, places: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    """The hits of each row, cut where they are far apart, with the words around them."""
+def _regions(ids: pa.Array, row: np.ndarray, hashes: np.ndarray, places: np.ndarray, keys: np.ndarray, around: int) -> pa.RecordBatch:
+    """The hits of each row, cut where more than ``around`` words lie between, with as many on each side.
+
+    With the length of the longest item, all of an item laid over a hit is in the hit's region.
+    """
     order = np.argsort(places, kind="stable")
     places, keys = places[order], keys[order]
-    far = np.flatnonzero((np.diff(places) > AROUND) | (np.diff(row[places]) > 0)) + 1
+    far = np.flatnonzero((np.diff(places) > around) | (np.diff(row[places]) > 0)) + 1
     owners, firsts, words, at, seed = [], [], [], [], []
     for own, key in zip(np.split(places, far), np.split(keys, far), strict=True) if len(places) else ():
         r = row[own[0]]
         begin, end = np.searchsorted(row, [r, r + 1])
-        low, high = max(begin, own[0] - AROUND), min(end, own[-1] + AROUND + len(MASKS[0]))
+        low, high = max(begin, own[0] - around), min(end, own[-1] + around)
         owners.append(r)
         firsts.append(low - begin)
         words.append(hashes[low:high].tobytes())
@@ -139,14 +143,23 @@ def _regions(ids: pa.Array, row: np.ndarray, hashes: np.ndarray, places: np.ndar
 
 
 def longest_passage(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """Start, length and equal words of the best stretch with ``item`` laid over ``words`` at ``shift``."""
+    """Start, length and equal words of the longest passage with ``item`` laid over ``words`` at ``shift``.
+
+    It begins and ends with equal words. Without a passage, length and equal words are 0.
+    """
     low, high = max(0, shift), min(len(words), shift + len(item))
     equal = words[low:high] == item[low - shift : high - shift]
     sums = np.concatenate(([0], np.cumsum(np.where(equal, 1, -MISMATCH_COST))))
-    gain = sums - np.minimum.accumulate(sums)
-    end = int(gain.argmax())
-    start = int(sums[: end + 1].argmin())
-    return low + start, end - start, int(equal[start:end].sum())
+    count = np.concatenate(([0], np.cumsum(equal)))
+    lowest = np.minimum.accumulate(np.where(equal, sums[:-1], len(sums)))
+    ends = np.flatnonzero(equal) + 1
+    starts = np.searchsorted(-lowest, -sums[ends])  # the first from which equal words make up for replaced ones
+    n_equal = count[ends] - count[starts]
+    enough = np.flatnonzero(n_equal >= MIN_WORDS)
+    if not len(enough):
+        return low, 0, 0
+    best = enough[np.lexsort((-n_equal[enough], starts[enough] - ends[enough]))[0]]
+    return low + int(starts[best]), int(ends[best] - starts[best]), int(n_equal[best])
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id") -> DataFrame:
