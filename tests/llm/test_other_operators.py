@@ -36,6 +36,20 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     assert got == {i: (count[i], want[i], want[i] == i) for i in want}
 
 
+@pytest.mark.parametrize("usual_passes", [64, 10_000])
+def test_pairs_in_a_crowded_label_are_found(spark, monkeypatch, usual_passes):
+    monkeypatch.setattr(near_vectors, "USUAL_PASSES", usual_passes)  # the larger one leaves all to the passes
+    random = np.random.default_rng(8)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    rows = unit(np.sqrt(0.88) * unit(random.normal(size=64)) + np.sqrt(0.12) * unit(random.normal(size=(3000, 64))))
+    aside = random.normal(size=(500, 64))
+    aside = unit(aside - (aside * rows[:500]).sum(1, keepdims=True) * rows[:500])
+    rows = np.concatenate((rows, 0.981 * rows[:500] + np.sqrt(1 - 0.981**2) * aside))
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.component_id for r in near_vectors.near_vectors(table).collect()}
+    assert sum(got[3000 + i] != got[i] for i in range(500)) == 0
+
+
 def test_chats_of_all_layouts_and_back(spark):
     # made-up chat turns with what looks like turn marks
     tricky = "\\<|end|>\n <\\| </turn> é"
