@@ -162,7 +162,11 @@ def longest_passage(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[in
     return low + int(starts[best]), int(ends[best] - starts[best]), int(n_equal[best])
 
 
-def without_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Documents that hold no benchmark passage, as they are."""
-    found = find_passages(docs, benchmark, id_column).select(id_column).distinct().checkpoint()
-    return docs.join(bounded_broadcast(found), id_column, "left_anti")
+def without_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """Documents that hold no benchmark passage, as they are.
+
+    Each is judged by its own text, so also without an id or with one that others share.
+    """
+    keyed = docs.withColumn("text key", F.sha2(F.col(text).cast("binary"), 256))
+    found = find_passages(keyed, benchmark, "text key", text).select("text key").distinct().checkpoint()
+    return keyed.join(bounded_broadcast(found), "text key", "left_anti").select(*docs.columns)
