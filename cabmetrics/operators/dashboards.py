@@ -145,11 +145,17 @@ def fare_vs_duration_sample(trips: DataFrame, fraction: float = 0.01) -> DataFra
     return trips.where(in_sample("trip_id", fraction)).select("trip_id", "trip_duration_minutes", "fare_amount")
 
 
-def target_gauges(trips: DataFrame, revenue_target: float = 25.0, on_time_minutes: int = 30, tip_target: float = 15.0) -> DataFrame:
+def target_gauges(
+    trips: DataFrame,
+    revenue_target: float = 25.0,
+    on_time_minutes: int = 30,
+    tip_target: float = 15.0,
+    on_time_target: float = 90.0,
+) -> DataFrame:
     """Three gauges of actual against target: tip percentage, revenue per trip, on-time rate.
 
     The data has no scheduled arrival, so a trip is on time when its duration is at most
-    ``on_time_minutes``.
+    ``on_time_minutes``; ``on_time_target`` is the percentage of trips that should be.
     """
     money = T.DecimalType(10, 2)
     per_trip = F.round(
@@ -163,9 +169,7 @@ def target_gauges(trips: DataFrame, revenue_target: float = 25.0, on_time_minute
         on_time.cast(money).alias("on_time_rate"),
     )
     long = actuals.unpivot([], ["tip_percentage", "revenue_per_trip", "on_time_rate"], "metric", "actual")
-    # Each gauge's target is the parameter that goes with it; the on-time gauge compares its
-    # rate with the on_time_minutes parameter, as the dashboard specification pairs them.
-    targets = {"tip_percentage": tip_target, "revenue_per_trip": revenue_target, "on_time_rate": on_time_minutes}
+    targets = {"tip_percentage": tip_target, "revenue_per_trip": revenue_target, "on_time_rate": on_time_target}
     target = F.lit(None).cast(money)
     for name, value in targets.items():
         target = F.when(F.col("metric") == name, F.lit(str(value)).cast(money)).otherwise(target)

@@ -218,9 +218,14 @@ def fare_vs_duration_sample(spark: SparkSession, root: str, fraction: float = 0.
 
 
 def target_gauges(
-    spark: SparkSession, root: str, tip_target: float = 15.0, revenue_target: float = 25.0, on_time_minutes: int = 30
+    spark: SparkSession,
+    root: str,
+    tip_target: float = 15.0,
+    revenue_target: float = 25.0,
+    on_time_target: float = 90.0,
+    on_time_minutes: int = 30,
 ) -> DataFrame:
-    return dashboards.target_gauges(_wh(spark, root).trips(), revenue_target, on_time_minutes, tip_target)
+    return dashboards.target_gauges(_wh(spark, root).trips(), revenue_target, on_time_minutes, tip_target, on_time_target)
 
 
 def zone_trip_counts(spark: SparkSession, root: str) -> DataFrame:

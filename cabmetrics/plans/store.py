@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -53,6 +53,7 @@ TOLERATED_ROWS_SCHEMA = "loaded_at timestamp, rule string, violations bigint"
 class TripStore:
     spark: SparkSession
     root: str
+    reserved: tuple[int, int] | None = field(default=None, repr=False)  # keys of the write at hand
 
     # --- paths ---------------------------------------------------------------------------
 
@@ -89,10 +90,11 @@ class TripStore:
             return self.next_id("trips")
         return max(int(top) + 1, 1)
 
-    def reserve_trip_ids(self, rows: DataFrame) -> None:
+    def reserve_trip_ids(self, first: int | None, last: int | None, rows: int) -> None:
         """Log the keys of rows about to be written, so that no later load uses them again."""
-        used = rows.agg(F.min("trip_id").alias("first_id"), F.max("trip_id").alias("last_id"), F.count("*").alias("rows"))
-        used.where("rows > 0").write.mode("append").parquet(self.path(KEY_RANGES))
+        if rows and last is not None:
+            self.spark.createDataFrame([(first, last, rows)], KEY_RANGE_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(KEY_RANGES))
+            self.reserved = (first, last)
 
     # --- tolerated violations ------------------------------------------------------------
 
@@ -152,11 +154,8 @@ class TripStore:
             raise ValueError(f"unknown write mode {mode!r}")
         writer.parquet(self.path(table))
         result = observed.get
-        if table == "trips" and result.get("rows"):
-            ranges = self.spark.createDataFrame(
-                [(result["first_id"], result["last_id"], result["rows"])], KEY_RANGE_SCHEMA
-            )
-            ranges.write.mode("append").parquet(self.path(KEY_RANGES))
+        if table == "trips" and (result.get("first_id"), result.get("last_id")) != self.reserved:
+            self.reserve_trip_ids(result.get("first_id"), result.get("last_id"), result.get("rows", 0))
         if mode == "replace" and months is not None and partition:
             written = set(result.get("parts") or [])
             for month in sorted(set(months) - written):

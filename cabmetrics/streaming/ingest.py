@@ -11,7 +11,8 @@ Three jobs share the source:
   (the file sink commits exactly once); :func:`promote_months` then replaces those months in the
   trip table.
 - :func:`scheduled_refresh` is the daily job: each micro-batch replaces the new files' months in
-  the trip table, refreshes the rollups, and appends quality and run logs.
+  the trip table, refreshes the rollups, and appends quality and run logs. It streams the files' names
+  and reads each file with its own columns, so files may come just as a publisher delivers them.
 - :func:`streaming_daily_revenue` keeps per-day sums in the stream's state and rewrites the small
   daily result after every micro-batch.
 """
@@ -19,6 +20,7 @@ Three jobs share the source:
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -35,7 +37,9 @@ from cabmetrics.plans.loads import replace_months
 from cabmetrics.plans.refresh import refresh_rollups
 from cabmetrics.plans.runs import RunRecorder, append_quality_log
 from cabmetrics.plans.store import TripStore
-from cabmetrics.sources.trip_files import SOURCE_FILE, read_raw_trips
+from cabmetrics.sources.trip_files import SOURCE_FILE, list_trip_files, named_file, read_listed_files
+
+_MONTH = re.compile(r"^\d{4}-(0[1-9]|1[0-2])$")
 
 # Files taken per micro-batch; bounds the work and the file list a batch handles.
 MAX_FILES_PER_TRIGGER = 64
@@ -51,6 +55,18 @@ def raw_file_stream(spark: SparkSession, landing: str, max_files: int = MAX_FILE
     )
 
 
+def landed_names(spark: SparkSession, landing: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """The paths of files as they land, at any depth, oldest first; the files are not read."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", max_files)
+        .load(landing)
+        .select("path")
+    )
+
+
 def ingest_new_files(spark: SparkSession, landing: str, output: str, checkpoint: str) -> int:
     """Clean every not yet processed file against its own month into ``output``.
 
@@ -103,14 +119,14 @@ def scheduled_refresh(
     """The daily job: take in newly landed monthly files and, per micro-batch, replace their
     months in the trip table, refresh the rollups, and append quality and run logs.
 
-    Each batch names the months of its new files. These months are rebuilt from all of their files in
+    A new file's months are those in its name, or else in its rows; a file with neither is reported by a
+    warning and skipped. These months are rebuilt from all of their files in
     the landing folder, earlier and later ones included, by a batch scan with file positions; so a
     month may come in any number of files, on any days. Replacing months is idempotent, so a
     batch replayed after a crash ends in the same state; a batch whose work finished before the
     crash is recognized by its entry in the batch ledger (``<checkpoint>-batches``, written last,
     under the id that the checkpoint holds for this query) and not run twice, so its log rows are not appended again. Returns the number of batches run.
     """
-    files_stream = raw_file_stream(spark, landing).select(F.col("_metadata.file_path").alias("path"))
     ledger = f"{checkpoint.rstrip('/')}-batches"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -118,24 +134,25 @@ def scheduled_refresh(
         done = f"{ledger}/{query_id}/batch_id={batch_id}"
         if _batch_done(spark, done):
             return
-        paths = sorted(r[0] for r in batch.select("path").distinct().collect())
+        paths = sorted(r[0] for r in batch.collect())
         if not paths:
             return
-        new = read_raw_trips(spark, paths)
-        months = sorted(r[0] for r in new.select("file_month").distinct().collect() if r[0] is not None)
-        raw = read_raw_trips(spark, landing, with_position=True).where(F.col("file_month").isin(months))
+        new = read_listed_files(spark, [named_file(path, landing) for path in paths])
+        months = sorted(r[0] for r in new.select("file_month").distinct().collect() if _MONTH.match(r[0] or ""))
 
         def work(run: RunRecorder) -> None:
+            raw = read_listed_files(spark, list_trip_files(spark, landing), months, with_position=True)
             cleaned = clean_own_months(raw).drop("file_month")
             run.records = replace_months(store, raw, months, now, cleaned=cleaned)
             refresh_rollups(store, zones, payment_types, months, now)
             append_quality_log(store, new)
 
-        RunRecorder(store, "incremental", now)(work)
+        if months:
+            RunRecorder(store, "incremental", now)(work)
         spark.createDataFrame([(p,) for p in paths], "path string").coalesce(1).write.mode("overwrite").parquet(done)
 
     query = (
-        files_stream.writeStream.foreachBatch(process)
+        landed_names(spark, landing).writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -57,7 +57,9 @@ def test_gauges_and_shares(spark):
     got = {r.metric: (r.actual, r.target, r.met) for r in dashboards.target_gauges(trips).collect()}
     assert got["tip_percentage"] == (Decimal("10.00"), Decimal("15.00"), False)
     assert got["revenue_per_trip"] == (Decimal("30.00"), Decimal("25.00"), True)
-    assert got["on_time_rate"][0] == Decimal("50.00")
+    assert got["on_time_rate"] == (Decimal("50.00"), Decimal("90.00"), False)
+    lenient = {r.metric: (r.target, r.met) for r in dashboards.target_gauges(trips, on_time_target=50, on_time_minutes=10).collect()}
+    assert lenient["on_time_rate"] == (Decimal("50.00"), True)
     payments = spark.createDataFrame([(1, "Card")], "payment_type_id int, payment_type_name string")
     shares = {r.payment_type_name: r.share_pct for r in dashboards.payment_share(trips, payments).collect()}
     assert shares == {"Card": Decimal("33.33"), "Cash": Decimal("33.33"), "Unmatched": Decimal("33.33")}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabmetrics import schemas
 from cabmetrics.operators import cleaning, reports
-from cabmetrics.plans import loads
+from cabmetrics.plans import loads, runs
 from cabmetrics.plans.store import TripStore
 from cabmetrics.plans.tables import create_tables
 from cabmetrics.sources.trip_files import read_delivered_files, read_raw_trips
@@ -86,6 +86,59 @@ def test_delivered_files_take_month_from_name_and_any_types(spark, workdir):
     assert got.exceptAll(want).count() == 0 and got.count() == 3
 
 
+def _deliver(rows, landing, name):
+    """One file as a publisher delivers it: the month in its name only."""
+    rows.drop("file_month").coalesce(1).write.parquet(f"{landing}/{name}")
+
+
+def _february(spark, **more):
+    day = {"file_month": "2024-02", "tpep_pickup_datetime": datetime(2024, 2, 3, 7), "tpep_dropoff_datetime": datetime(2024, 2, 3, 7, 20)}
+    return raw_rows(spark, {**day, **more}, {**day, **more})
+
+
+def test_loads_take_delivered_files_with_changed_types(spark, workdir, store):
+    landing = f"{workdir}/landing"
+    _deliver(raw_rows(spark, {}, {"fare_amount": 0.0}, {}), landing, "trips_2024-01.parquet")
+    _deliver(_february(spark).withColumn("passenger_count", F.lit(1).cast("long")), landing, "trips_2024-02.parquet")
+    for _ in range(2):
+        runs.replace_months_run(spark, landing, store, ["2024-01", "2024-02"], NOW)
+        trips = store.trips()
+        assert {r.pickup_month: r["count"] for r in trips.groupBy("pickup_month").count().collect()} == {"2024-01": 2, "2024-02": 2}
+        assert trips.select("trip_id").distinct().count() == 4
+    assert runs.append_load_run(spark, landing, store, "2024-02", NOW) == 2
+    assert store.trips().select("trip_id").distinct().count() == 6
+
+
+def test_daily_job_takes_delivered_files_over_several_runs(spark, workdir, store):
+    landing, checkpoint = f"{workdir}/landing", f"{workdir}/ckpt"
+    store.write(trip_rows(spark, {}, {"pickup_datetime": datetime(2023, 11, 5, 8), "dropoff_datetime": datetime(2023, 11, 5, 9)}), "trips", "overwrite")
+    _deliver(raw_rows(spark, {}, {}), landing, "trips_2024-01.parquet")
+    _refresh(spark, store, landing, checkpoint)
+    _deliver(_february(spark).withColumn("PULocationID", F.lit(7).cast("long")), landing, "trips_2024-02.parquet")
+    _deliver(raw_rows(spark, {}).withColumn("passenger_count", F.lit(3).cast("long")), landing, "trips_2024-01_late.parquet")
+    _deliver(raw_rows(spark, {}), landing, "notes.parquet")
+    with pytest.warns(UserWarning, match="no month in the name"):
+        _refresh(spark, store, landing, checkpoint)
+    months = {"2023-11": 1, "2024-01": 3, "2024-02": 2}
+    before = sorted(store.trips().select("trip_id", "pickup_month").collect())
+    assert {r.pickup_month: r["count"] for r in store.trips().groupBy("pickup_month").count().collect()} == months
+    assert len({r.trip_id for r in before}) == 6
+    _refresh(spark, store, landing, checkpoint)
+    assert sorted(store.trips().select("trip_id", "pickup_month").collect()) == before
+    assert store.read("pipeline_logs").where("status = 'SUCCESS'").count() == 2
+
+
+def test_a_load_cleans_its_files_twice(spark, workdir, store):
+    """Once to check the rows and once to write them; the key offsets read positions only."""
+    raw_rows(spark, {}, {}).coalesce(1).write.parquet(f"{workdir}/raw")
+    raw = read_raw_trips(spark, f"{workdir}/raw", with_position=True)
+    cleanings = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda fare: cleanings.add(1) or fare, "double")  # counts the rows that a plan cleans
+    loads.load_full(store, raw.withColumn("fare_amount", seen.asNondeterministic()("fare_amount")), "2024-01", NOW)
+    assert cleanings.value == 2 * 2
+    assert store.trips().count() == 2
+
+
 def test_huge_amounts_are_capped_not_lost(spark):
     raw = raw_rows(spark, {"fare_amount": 2e8, "total_amount": 4e8, "tip_amount": 3e8}, {})
     cleaned = cleaning.clean_trip_month(raw, "2024-01")
