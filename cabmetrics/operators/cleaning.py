@@ -298,3 +298,39 @@ def late_record_report(raw: DataFrame) -> DataFrame:
         F.min(pickup).alias("earliest_pickup"),
         F.max(pickup).alias("latest_pickup"),
     )
+
+
+BRIDGE_STEPS = ["delivered", "refunds", "not_positive", "outside_month", "bad_duration", "over_cap", "reported"]
+
+
+def revenue_bridge(raw: DataFrame) -> DataFrame:
+    """Per monthly file, how the delivered revenue becomes the reported revenue, step by step.
+
+    Totals are rounded to cents first; missing ones count as 0. Refunds have a negative total, other
+    dropped records stand under the first rule that they fail, ``over_cap`` is what capping cuts off, and
+    ``reported`` what is left. All steps, empty ones included, come from one aggregation.
+    """
+    df = derive_duration(normalize_columns(raw, keep=["file_month"]))
+    bounded = F.greatest(F.lit(-1e15), F.least(F.lit(1e15), F.coalesce("total_amount", F.lit(0.0))))
+    df = df.withColumn("total", bounded.cast("decimal(18,2)"))
+    total, cap = F.col("total"), F.lit(TOTAL_CAP).cast("decimal(18,2)")
+    refund = total < 0
+    positive, in_month, good_duration = positive_condition() & ~refund, month_condition(None), duration_condition()
+    kept = positive & in_month & good_duration
+    parts = {
+        "delivered": (F.lit(True), total),
+        "refunds": (refund, total),
+        "not_positive": (~refund & ~positive, total),
+        "outside_month": (positive & ~in_month, total),
+        "bad_duration": (positive & in_month & ~good_duration, total),
+        "over_cap": (kept & (total > cap), total - cap),
+        "reported": (kept, F.least(total, cap)),
+    }
+    sums = [
+        F.struct(F.count_if(holds).alias("records"), F.sum(F.when(holds, amount)).alias("amount")).alias(step)
+        for step, (holds, amount) in parts.items()
+    ]
+    rows = F.array(*[F.struct(F.lit(step).alias("step"), F.col(f"{step}.records"), F.col(f"{step}.amount")) for step in BRIDGE_STEPS])
+    return df.groupBy("file_month").agg(*sums).select("file_month", F.inline(rows)).select(
+        "file_month", "step", "records", F.coalesce("amount", F.lit(0)).cast("decimal(20,2)").alias("amount")
+    )

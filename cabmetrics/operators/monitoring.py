@@ -159,3 +159,30 @@ def raw_null_profile(raw: DataFrame) -> DataFrame:
         F.col("missing").cast("long").alias("missing"),
         percent_of(F.col("missing"), F.col("__records"), 4).cast("decimal(10,4)").alias("missing_pct"),
     )
+
+
+def missed_daily_loads(logs: DataFrame) -> DataFrame:
+    """Unbroken stretches of days without a successful run, days without any run included.
+
+    Every calendar day from the first to the last logged run counts. Each stretch carries its number
+    of failed runs and the message of the latest of them. The log is reduced to one row per day first, and a
+    stretch is identified by the number of successful days before it.
+    """
+    failed = F.col("status") == FAILED
+    latest = F.struct("execution_date", "log_id")
+    days = logs.groupBy(F.to_date("execution_date").alias("day")).agg(
+        F.coalesce(F.bool_or(F.col("status") == SUCCESS), F.lit(False)).alias("loaded"),
+        F.count_if(failed).alias("failed_runs"),
+        F.max(F.when(failed, latest)).alias("latest"),
+        F.max_by("error_message", F.when(failed, latest)).alias("error"),
+    )
+    calendar = days.agg(F.min("day").alias("first"), F.max("day").alias("last")).select(F.explode(F.sequence("first", "last")).alias("day"))
+    loads_before = F.count_if("loaded").over(Window.orderBy("day"))
+    missed = calendar.join(days, "day", "left").withColumn("stretch", loads_before).where(~F.coalesce("loaded", F.lit(False)))
+    return missed.groupBy("stretch").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count("*").cast("int").alias("days"),
+        F.coalesce(F.sum("failed_runs"), F.lit(0)).alias("failed_runs"),
+        F.max_by("error", "latest").alias("last_error"),
+    ).drop("stretch")

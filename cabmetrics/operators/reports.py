@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -376,3 +376,24 @@ def hour_of_day_profile(trips: DataFrame) -> DataFrame:
         .where(F.col("hour").isNotNull())
         .orderBy("hour")
     )
+
+
+def zone_flow_balance(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per zone and hour of day, trips that start there, trips that end there, and the difference.
+
+    One scan counts each trip in both roles. Missing zones form a group of their own, without a name.
+    """
+
+    def role(kind: str) -> Column:
+        return F.struct(
+            F.col(f"{kind}_location_id").alias("location_id"),
+            F.hour(f"{kind}_datetime").alias("hour"),
+            F.lit(int(kind == "pickup")).alias("pickup"),
+        )
+
+    ends = trips.select(F.inline(F.array(role("pickup"), role("dropoff"))))
+    counts = ends.groupBy("location_id", "hour").agg(F.sum("pickup").alias("pickups"), F.count("*").alias("both"))
+    dropoffs = F.col("both") - F.col("pickups")
+    return zone_columns(counts, zones, "location_id", "").select(
+        "location_id", "hour", "zone", "borough", "pickups", dropoffs.alias("dropoffs"), (dropoffs - F.col("pickups")).alias("net_arrivals")
+    )

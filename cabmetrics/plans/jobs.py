@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmetrics import schemas
-from cabmetrics.operators import cleaning, dashboards, integrity, monitoring, reports, rollups
+from cabmetrics.operators import cleaning, dashboards, forecasts, integrity, monitoring, reports, rollups
 from cabmetrics.plans import views
 from cabmetrics.plans.store import TripStore
 from cabmetrics.plans.warehouse import Warehouse, scratch_path
@@ -359,3 +359,32 @@ def raw_null_profile(spark: SparkSession, root: str) -> DataFrame:
 def cleaning_reject_counts_by_zone(spark: SparkSession, root: str) -> DataFrame:
     """Per monthly file and pickup zone, rows kept and rows dropped by each cleaning rule."""
     return cleaning.cleaning_reject_counts_by_zone(_wh(spark, root).raw_trips())
+
+
+# --- Planning and supervision ---------------------------------------------------------------
+
+
+def zone_demand_forecast(spark: SparkSession, root: str, as_of: str = "2024-02-18 00:00:00") -> DataFrame:
+    """Expected pickups per zone and hour of the week from as_of."""
+    return forecasts.zone_demand_forecast(_wh(spark, root).trips(), as_of)
+
+
+def upfront_fare_quotes(spark: SparkSession, root: str, as_of: str = "2024-02-18 00:00:00") -> DataFrame:
+    """A fare for each trip from as_of on, quoted from what is known at booking."""
+    return forecasts.upfront_fare_quotes(_wh(spark, root).trips(), as_of)
+
+
+def zone_flow_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Where and when more trips end than start, or the other way round."""
+    wh = _wh(spark, root)
+    return reports.zone_flow_balance(wh.trips(), wh.zones())
+
+
+def missed_daily_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of days on which no load succeeded."""
+    return monitoring.missed_daily_loads(_wh(spark, root).pipeline_logs())
+
+
+def revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """From delivered to reported revenue, per monthly file and step."""
+    return cleaning.revenue_bridge(_wh(spark, root).raw_trips())
