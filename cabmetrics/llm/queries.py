@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.llm import bpe, chats, decontamination, jaccard, near_vectors, personal_data, secret_scan, sharding, spans, toxicity, url_lists
+from cabmetrics.llm import bpe, chats, decontamination, filter_audit, jaccard, near_vectors, personal_data, secret_scan, sharding, spans, token_alignment, toxicity, url_lists
 
 SHARD_BYTES = 64 << 20
 
@@ -110,3 +110,17 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     scored = toxicity.score(docs, toxicity_model(docs, spark, folder), into="score")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes at each step of every order, per source."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match, per document."""
+    paths = [os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align_tokens(read_table(spark, folder, "documents"), *token_alignment.read_tokenizers(*paths))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = token_alignment.score_alignment(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
