@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.llm import bpe, chats, decontamination, filter_audit, jaccard, near_vectors, personal_data, secret_scan, sharding, spans, token_alignment, toxicity, url_lists
+from cabmetrics.llm import bpe, chats, decontamination, filter_audit, jaccard, near_vectors, personal_data, repeated_text, secret_scan, sharding, spans, token_alignment, toxicity, url_lists
 
 SHARD_BYTES = 64 << 20
 
@@ -124,3 +124,9 @@ def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = No
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     scored = token_alignment.score_alignment(aligned.withColumn("groups_sha256", digest).drop("groups"))
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that also start earlier."""
+    kept = repeated_text.remove_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
