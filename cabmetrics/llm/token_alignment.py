@@ -8,17 +8,17 @@ one vocabulary answers best to an id of the other.
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import accumulate
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cabmetrics.llm.words import in_small_batches, small_batches
 
@@ -34,20 +34,29 @@ def byte_signs() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+# How byte-level vocabularies split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class ByteTokens:
-    """A byte-level tokenizer from its JSON description. Special tokens inside texts are plain text."""
+    """A byte-level tokenizer from its JSON description. Special tokens inside texts are plain text.
+
+    Its ids number the tokens in the order of their merges, so they serve as ranks for a faster encoder.
+    """
 
     def __init__(self, description: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        self.tokenizer = Tokenizer.from_str(description)
-        self.tokenizer.encode_special_tokens = True
-        signs, vocabulary = byte_signs(), json.loads(description)["model"]["vocab"]
-        self.spelled = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.spelled[i] = bytes(map(signs.__getitem__, token)) if all(c in signs for c in token) else b""
+        signs, parts = byte_signs(), json.loads(description)
+        special = {token["content"] for token in parts["added_tokens"]}
+        ranks = {bytes(map(signs.__getitem__, token)): i for token, i in parts["model"]["vocab"].items() if token not in special}
+        self.spelled = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.spelled[i] = token
+        self.size = np.array(list(map(len, self.spelled)))
+        self.names = [f"{i}|" for i in range(len(self.spelled))]
+        self.tokenizer = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_ordinary(text)
 
 
 class PieceTokens:
@@ -56,6 +65,8 @@ class PieceTokens:
     def __init__(self, model: bytes):
         self.tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.spelled = [self._bytes(i) for i in range(self.tokenizer.get_piece_size())]
+        self.size = np.array(list(map(len, self.spelled)))
+        self.names = [str(i) for i in range(len(self.spelled))]
 
     def _bytes(self, i: int) -> bytes:
         piece = self.tokenizer.id_to_piece(i)
@@ -65,11 +76,6 @@ class PieceTokens:
         return self.tokenizer.encode(text)
 
 
-@lru_cache(maxsize=2)
-def _tokenizers(description: str, model: bytes) -> tuple[ByteTokens, PieceTokens]:
-    return ByteTokens(description), PieceTokens(model)
-
-
 def read_tokenizers(byte_path: str, piece_path: str) -> tuple[str, bytes]:
     """The contents of both tokenizers' files, to hand to :func:`align_tokens`."""
     with open(byte_path, encoding="utf-8") as a, open(piece_path, "rb") as b:
@@ -78,10 +84,10 @@ def read_tokenizers(byte_path: str, piece_path: str) -> tuple[str, bytes]:
 
 def common_ends(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
     """How many tokens of each side lie before each offset at which tokens of both sides end."""
-    at_a = {end: i for i, end in enumerate(ends_a, 1)}
-    at_b = {end: i for i, end in enumerate(ends_b, 1)}
+    at_a = dict(zip(ends_a, range(1, len(ends_a) + 1), strict=True))
+    at_b = dict(zip(ends_b, range(1, len(ends_b) + 1), strict=True))
     common = sorted(at_a.keys() & at_b.keys())
-    return [at_a[end] for end in common], [at_b[end] for end in common]
+    return list(map(at_a.__getitem__, common)), list(map(at_b.__getitem__, common))
 
 
 def linked_tokens(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
@@ -96,25 +102,41 @@ def linked_tokens(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]
     return links
 
 
-def align_text(text: str | None, a: ByteTokens, b: PieceTokens) -> tuple[list[int], list[int], list[str], list[int]]:
-    """Ids of both sides, each group as text, and every link as one number made of both ids."""
-    ids_a, ids_b = (a.encode(" " + text), b.encode(text)) if text else ([], [])
-    spelled = (" " + (text or "")).encode()
-    bytes_a, bytes_b = [a.spelled[i] for i in ids_a], [b.spelled[i] for i in ids_b]
-    if b"".join(bytes_a) != spelled or b"".join(bytes_b) != spelled:
-        return [], [], [], []
-    ends_a, ends_b = list(accumulate(map(len, bytes_a))), list(accumulate(map(len, bytes_b)))
-    groups, links, i, j = [], [], 0, 0
-    for next_i, next_j in zip(*common_ends(ends_a, ends_b), strict=True):
-        if next_i == i + 1 and next_j == j + 1:
-            groups.append(f"{ids_a[i]}|{ids_b[j]}")
-            links.append(ids_a[i] * ID_RANGE + ids_b[j])
-        else:
-            own_a, own_b = ids_a[i:next_i], ids_b[j:next_j]
-            groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            links += [own_a[x] * ID_RANGE + own_b[y] for x, y in linked_tokens(ends_a[i:next_i], ends_b[j:next_j])]
-        i, j = next_i, next_j
-    return ids_a, ids_b, groups, links
+class Aligner:
+    """Both tokenizers, and groups of several tokens met before, since the same words come again and again."""
+
+    def __init__(self, a: ByteTokens, b: PieceTokens):
+        self.a, self.b = a, b
+        self.group = lru_cache(maxsize=1 << 16)(self._group)
+
+    def _group(self, ids_a: tuple[int, ...], ids_b: tuple[int, ...]) -> tuple[str, list[int]]:
+        """A group as text, and its links."""
+        ends = [list(accumulate(side.size[list(ids)].tolist())) for side, ids in ((self.a, ids_a), (self.b, ids_b))]
+        return f"{','.join(map(str, ids_a))}|{','.join(map(str, ids_b))}", [ids_a[x] * ID_RANGE + ids_b[y] for x, y in linked_tokens(*ends)]
+
+    def align(self, text: str | None) -> tuple[int, int, list[str], np.ndarray]:
+        """The number of tokens of both sides, each group as text, and every link as one number made of both ids."""
+        spelled = (" " + (text or "")).encode()
+        ids_a, ids_b = (self.a.encode(" " + text), self.b.encode(text)) if text else ([], [])
+        if any(b"".join(map(side.spelled.__getitem__, ids)) != spelled for side, ids in ((self.a, ids_a), (self.b, ids_b))):
+            return 0, 0, [], np.zeros(0, np.int64)
+        own_a, own_b = np.array(ids_a), np.array(ids_b)
+        cuts = np.array(common_ends(np.cumsum(self.a.size[own_a]).tolist(), np.cumsum(self.b.size[own_b]).tolist()))
+        starts = np.concatenate((np.zeros((2, 1), np.int64), cuts[:, :-1]), 1)
+        # most groups hold one token of each side; the others are put right after
+        first_a, first_b = own_a[starts[0]], own_b[starts[1]]
+        groups = list(map(add, map(self.a.names.__getitem__, first_a.tolist()), map(self.b.names.__getitem__, first_b.tolist())))
+        single = (cuts - starts == 1).all(0)
+        larger, links = np.flatnonzero(~single), []
+        for at, i, next_i, j, next_j in zip(*(x.tolist() for x in (larger, starts[0][larger], cuts[0][larger], starts[1][larger], cuts[1][larger])), strict=True):
+            groups[at], more = self.group(tuple(ids_a[i:next_i]), tuple(ids_b[j:next_j]))
+            links += more
+        return len(ids_a), len(ids_b), groups, np.concatenate(((first_a * ID_RANGE + first_b)[single], np.array(links, np.int64)))
+
+
+@lru_cache(maxsize=2)
+def _aligner(description: str, model: bytes) -> Aligner:
+    return Aligner(ByteTokens(description), PieceTokens(model))
 
 
 def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -127,13 +149,13 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, id_co
     id_type = docs.schema[id_column].dataType.simpleString()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = _tokenizers(byte_tokenizer, piece_model)
+        aligner = _aligner(byte_tokenizer, piece_model)
         for batch in small_batches(batches, "text"):
             numbers, groups, pairs, times = [], [], [], []
             for value in batch.column("text"):
-                ids_a, ids_b, own, links = align_text(value.as_py(), a, b)
-                pair, count = np.unique(np.array(links, np.int64), return_counts=True)
-                numbers.append((len(ids_a), len(ids_b), len(own), len(links)))
+                n_a, n_b, own, links = aligner.align(value.as_py())
+                pair, count = np.unique(links, return_counts=True)
+                numbers.append((n_a, n_b, len(own), len(links)))
                 groups.append(";".join(own))
                 pairs.append(pair)
                 times.append(count.astype(np.int32))
