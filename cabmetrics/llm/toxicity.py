@@ -9,6 +9,7 @@ toxic so far, and it picks them anew between rounds.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -246,12 +247,21 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: s
     """Fit a model on at most ``TRAINING_ROWS`` labelled texts, picked by the hash of their id.
 
     Texts over ``TRAINING_CHARS`` characters are not picked. Rows without an id or label don't count.
+    One task trains, so the driver holds no more than the finished model.
     """
     known = labels.where(F.col(id_column).isNotNull() & F.col(label).isNotNull()).groupBy(id_column).agg(F.max(label).alias("label"))
     short = docs.select(id_column, F.coalesce(F.col(text), F.lit("")).alias("body")).where(F.length("body") <= TRAINING_CHARS)
     picked = known.orderBy(F.xxhash64(id_column), id_column).limit(2 * TRAINING_ROWS)
-    rows = short.join(F.broadcast(picked), id_column).orderBy(F.xxhash64(id_column), "body").limit(TRAINING_ROWS).toArrow()
-    return fit(rows.column("body").combine_chunks(), rows.column("label").to_numpy())
+    rows = short.join(F.broadcast(picked), id_column).orderBy(F.xxhash64(id_column), "body").limit(TRAINING_ROWS)
+
+    def fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, pa.schema([("body", pa.string()), ("label", pa.int64())]))
+        model = fit(table.column("body").combine_chunks(), table.column("label").to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+        release_memory()
+
+    sample = rows.select(F.col("body"), F.col("label").cast("long")).repartition(1)
+    return pickle.loads(sample.mapInArrow(fit_rows, "model binary").first()[0])
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", into: str = "toxicity") -> DataFrame:
