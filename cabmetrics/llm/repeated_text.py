@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmetrics.functions.sizing import bounded_broadcast
@@ -30,7 +30,7 @@ from cabmetrics.llm.suffixes import common_prefixes, suffix_array
 from cabmetrics.llm.words import in_small_batches, mix, release_memory, small_batches, text_bytes
 
 ANCHOR = 32
-PIECE_BYTES = 1 << 19
+PIECE_BYTES = 1 << 16  # small enough for a processor's cache
 SHARD_BYTES = 1 << 19
 LARGEST_ANCHOR = 1 << 22  # bytes of text under one anchor
 
@@ -156,24 +156,26 @@ def _compare_hashes(asked: DataFrame) -> DataFrame:
 
     One sort by anchor and content serves all comparisons, and no step holds a whole group.
     """
+    # rows that ask nothing have random keys and stay apart from the others
+    sorted_runs = Window.partitionBy("key", F.col("place") % 4 == ASKED).orderBy("content", "id", "hash", "place")
+    so_far = sorted_runs.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = {f"last_{c}": F.lag(c).over(sorted_runs) for c in ("content", "id", "hash", "place")}
+    leader = {f"first_{c}": F.first(c).over(so_far) for c in ("id", "hash", "place")}
+    # moved by the key alone, before the windows add columns
+    seen = asked.repartition("key").select("*", *[value.alias(name) for name, value in {**before, **leader}.items()])
     state = F.col("place") % 4
-    of = "partition by key, place % 4 = 0"
-    doc = "struct(id, hash, place)"
-    seen = asked.select(
-        "*",
-        state.alias("state"),
-        F.expr(f"first({doc}) over ({of}, content order by id, hash, place)").alias("same"),
-        F.expr(f"first(struct(content, {doc} as doc)) over ({of} order by content, id, hash, place)").alias("leader"),
-    )
     own = F.struct("id", "hash", "place")
-    repeats = (F.col("state") == LATER) | ((F.col("state") == ASKED) & ~F.col("same").eqNullSafe(own))
-    differs = (F.col("state") == ASKED) & F.col("same").eqNullSafe(own) & (F.col("leader.content") != F.col("content"))
+    itself = F.col("last_id").eqNullSafe(F.col("id")) & (F.col("last_hash") == F.col("hash")) & (F.col("last_place") == F.col("place"))
+    same_text = F.col("last_content") == F.col("content")
+    repeats = (state == LATER) | ((state == ASKED) & same_text & ~itself)
+    differs = (state == ASKED) & ~same_text
+    first_doc = F.struct(*[F.col(f"first_{c}").alias(c) for c in ("id", "hash", "place")])
     no_anchor = F.lit(None).cast("long")
     item = lambda doc, anchor: F.struct(doc.alias("doc"), anchor.alias("anchor"))
     found = (
         F.when(repeats, F.array(item(own, no_anchor)))
-        .when(F.col("state") == UNCLEAR, F.array(item(own, F.col("content"))))
-        .when(differs, F.array(item(own, F.col("key")), item(F.col("leader.doc"), F.col("key"))))
+        .when(state == UNCLEAR, F.array(item(own, F.col("content"))))
+        .when(differs, F.array(item(own, F.col("key")), item(first_doc, F.col("key"))))
     )
     first, last = F.floor(F.col("doc.place") / RUN_BITS), F.floor(F.col("doc.place") % RUN_BITS / 4)
     return seen.select(F.inline(found)).select("doc.id", "doc.hash", first.alias("first"), (first + last).alias("last"), "anchor")
@@ -252,7 +254,10 @@ def remove_repeats(
     that share an id the order is that of a hash of their texts, and rows that share both are one document. Other columns are ignored.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    keyed = in_small_batches(docs).select(F.col(id_column).alias("id"), F.xxhash64(whole).alias("hash"), whole.alias("text"))
+    unique = docs.groupBy(id_column).agg(F.count("*").alias("n")).where("n > 1").isEmpty()
+    # a column of zeros takes no room, so texts are only hashed where ids don't tell them apart
+    text_hash = F.lit(0).cast("long") if unique else F.xxhash64(whole)
+    keyed = in_small_batches(docs).select(F.col(id_column).alias("id"), text_hash.alias("hash"), whole.alias("text"))
     found = repeated_strings(keyed.where(F.octet_length("text") >= length), length, anchor, largest)
     spans = found.groupBy("id", "hash").agg(F.collect_list(F.struct("first", "last")).alias("runs")).checkpoint()
     joined = keyed.join(bounded_broadcast(spans).alias("spans"), keyed["id"].eqNullSafe(F.col("spans.id")) & keyed["hash"].eqNullSafe(F.col("spans.hash")), "left")
