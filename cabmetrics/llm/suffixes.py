@@ -115,15 +115,17 @@ def _induce_singly(text: np.ndarray, small: np.ndarray, seeds: np.ndarray, sizes
     for i in found:  # reads what the loop has placed further on
         c = before_large[i]
         if c >= 0:
-            found[free[c]] = i - 1
-            free[c] += 1
+            place = free[c]
+            found[place] = i - 1
+            free[c] = place + 1
     free = (ends - 1).tolist()
     free[text[-1]] -= 1
     for i in reversed(found):
         c = before_small[i]
         if c >= 0:
-            found[free[c]] = i - 1
-            free[c] -= 1
+            place = free[c]
+            found[place] = i - 1
+            free[c] = place - 1
     return np.array(found, np.int32)
 
 

@@ -255,13 +255,15 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: s
     rows = short.join(F.broadcast(picked), id_column).orderBy(F.xxhash64(id_column), "body").limit(TRAINING_ROWS)
 
     def fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, pa.schema([("body", pa.string()), ("label", pa.int64())]))
-        model = fit(table.column("body").combine_chunks(), table.column("label").to_numpy())
+        parts = list(batches)
+        texts = pa.chunked_array([part.column("body") for part in parts], pa.string()).combine_chunks()
+        model = fit(texts, pa.chunked_array([part.column("label") for part in parts], pa.int64()).to_numpy())
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
         release_memory()
 
     sample = rows.select(F.col("body"), F.col("label").cast("long")).repartition(1)
-    return pickle.loads(sample.mapInArrow(fit_rows, "model binary").first()[0])
+    trained = sample.mapInArrow(fit_rows, "model binary").first()
+    return pickle.loads(trained[0]) if trained else fit(pa.array([], pa.string()), np.zeros(0))
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", into: str = "toxicity") -> DataFrame:
