@@ -259,3 +259,23 @@ def monthly_payment_shift(trips: DataFrame, payment_types: DataFrame) -> DataFra
         F.round(F.col("__share"), 2).cast(T.DecimalType(10, 2)).alias("share_pct"),
         F.round(change, 2).cast(T.DecimalType(10, 2)).alias("share_change"),
     )
+
+
+def dashboard_tiles(trips: DataFrame, zones: DataFrame, payment_types: DataFrame, as_of: str | datetime) -> dict[str, DataFrame]:
+    """The dataset of every dashboard tile by name, all from the same trips and point in time."""
+    return {
+        "kpi_cards": kpi_cards(trips, as_of),
+        "daily_volume_by_payment": daily_volume_by_payment(trips, payment_types, as_of),
+        "top_zones_today": top_zones_today(trips, zones, as_of),
+        "fare_vs_distance_sample": fare_vs_distance_sample(trips, payment_types),
+        "fare_vs_duration_sample": fare_vs_duration_sample(trips),
+        "target_gauges": target_gauges(trips),
+        "zone_trip_counts": zone_trip_counts(trips, zones),
+        "top_zones_by_revenue": top_zones_by_revenue(trips, zones),
+        "hour_weekday_matrix": hour_weekday_matrix(trips),
+        "hourly_revenue_trend": hourly_revenue_trend(trips),
+        "fare_tip_by_hour": fare_tip_by_hour(trips),
+        "payment_share": payment_share(trips, payment_types),
+        "tip_pct_by_payment": tip_pct_by_payment(trips, payment_types),
+        "monthly_payment_shift": monthly_payment_shift(trips, payment_types),
+    }

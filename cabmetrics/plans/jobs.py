@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cabmetrics import schemas
 from cabmetrics.operators import cleaning, dashboards, forecasts, integrity, monitoring, reports, rollups
 from cabmetrics.plans import views
+from cabmetrics.plans.publish import publish_tiles
 from cabmetrics.plans.store import TripStore
 from cabmetrics.plans.warehouse import Warehouse, scratch_path
 from cabmetrics.sources import text_trips
@@ -388,3 +389,21 @@ def missed_daily_loads(spark: SparkSession, root: str) -> DataFrame:
 def revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
     """From delivered to reported revenue, per monthly file and step."""
     return cleaning.revenue_bridge(_wh(spark, root).raw_trips())
+
+
+def publish_dashboards(
+    spark: SparkSession,
+    root: str,
+    as_of: str = DEFAULT_AS_OF,
+    start: str | None = None,
+    end: str | None = None,
+    payment_types: list[int] | None = (1, 2),
+    boroughs: list[str] | None = ("Harborview", "Eastmarsh"),
+    zone_names: list[str] | None = None,
+    path: str | None = None,
+) -> DataFrame:
+    """Publish all dashboard datasets from the same filtered trips; ``path`` defaults to a fresh folder."""
+    wh = _wh(spark, root)
+    trips = dashboards.filter_trips(wh.trips(), wh.zones(), start, end, payment_types, boroughs, zone_names)
+    tiles = dashboards.dashboard_tiles(trips, wh.zones(), wh.payment_types(), as_of)
+    return publish_tiles(spark, path or scratch_path(spark, "dashboards"), tiles)

@@ -8,6 +8,7 @@ Layout under one root folder (any Hadoop-compatible URI):
     pipeline_logs/       append-only run history
     trip_key_ranges/     first and last trip_id of every trip write (a few rows per load)
     tolerated_rows/      how many rows of each load broke a rule that the load tolerates
+    month_repairs/       rows kept, removed and added per month by each repair
 
 Writes only ever go through Spark's writers: whole-table overwrite, dynamic partition overwrite
 (only the partitions present in the new data are replaced), or append. A month that must end
@@ -48,6 +49,9 @@ KEY_RANGE_SCHEMA = T.StructType(
 TOLERATED_ROWS = "tolerated_rows"
 TOLERATED_ROWS_SCHEMA = "loaded_at timestamp, rule string, violations bigint"
 
+MONTH_REPAIRS = "month_repairs"
+REPAIRED_MONTH = "pickup_month string, kept bigint, removed bigint, added bigint"
+
 
 @dataclass
 class TripStore:
@@ -111,6 +115,21 @@ class TripStore:
         except AnalysisException:
             return self.spark.createDataFrame([], TOLERATED_ROWS_SCHEMA)
 
+    # --- repairs -------------------------------------------------------------------------
+
+    def record_repairs(self, months: list[tuple[str, int, int, int]], now: str | datetime) -> None:
+        """Note the rows that a repair kept, removed and added in each month."""
+        found = self.spark.createDataFrame(months, REPAIRED_MONTH)
+        found.select(instant(now).alias("repaired_at"), "*").coalesce(1).write.mode("append").parquet(self.path(MONTH_REPAIRS))
+
+    def month_repairs(self) -> DataFrame:
+        """``repaired_at``, ``pickup_month``, ``kept``, ``removed`` and ``added`` of every repair."""
+        schema = f"repaired_at timestamp, {REPAIRED_MONTH}"
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(MONTH_REPAIRS))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
     def next_id(self, table: str, exclude_months: Iterable[str] = ()) -> int:
         """One more than the largest key of a table, ignoring the given ``pickup_month``s."""
         df = self.read(table)
