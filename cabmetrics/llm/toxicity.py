@@ -1,7 +1,7 @@
 """Toxicity of whole texts by a bidirectional gated recurrent network over overlapping windows.
 
-Each word enters as the sum of a vector for the word and vectors for its leading characters, all
-from one hashed table. A gated recurrent unit reads each window of words in both directions,
+Each word enters as the sum of a vector for the word and vectors for all its short runs of characters,
+its ends marked, all from one hashed table. A gated recurrent unit reads each window of words in both directions,
 attention pools its states, and a text scores as its most toxic window. The network is trained
 here, in numpy, on labels of whole texts: from each text it learns on the windows that look most
 toxic so far, and it picks them anew between rounds.
@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabmetrics.llm.words import PUNCTUATION, in_small_batches, release_memory, split_words
+from cabmetrics.llm.words import PUNCTUATION, in_small_batches, release_memory, spelling_hashes, split_words, text_bytes
 
 TRAINING_ROWS = 4000
 TRAINING_CHARS = 20_000
 BUCKETS = 1 << 17
-PREFIXES = (3, 4, 5, 6, 7)
+NOTHING = BUCKETS  # the table's last row, which stays zero
+RUNS = (3, 5)
+LETTERS_AT_ONCE = 1 << 18
 WINDOW, STRIDE = 32, 16
 INPUTS, STATES = 8, 8
 ROUNDS, EPOCHS, BATCH, RATE = 3, 4, 128, 0.01
@@ -32,32 +34,84 @@ TEXTS_AT_ONCE = 500
 
 
 class Windows(NamedTuple):
-    """Word features of some texts, and the windows over them.
+    """Different words of some texts, the texts as numbers of those words, and the windows over them.
 
-    ``features`` holds the table rows of each word, ``start`` and ``size`` each window's words, and
-    ``row`` the text that it is from. Every text has a window, if only an empty one.
+    ``own`` holds the table row of each different word. ``spelling`` has a table row per letter and size
+    of run, ``NOTHING`` where no run fits; those of word i are ``first[i]:first[i + 1]``. ``word`` numbers
+    all words in text order. ``start`` and ``size`` give each window's words, and ``row`` the text that it
+    is from. Every text has a window, if only an empty one.
     """
 
-    features: np.ndarray
+    own: np.ndarray
+    spelling: np.ndarray
+    first: np.ndarray
+    word: np.ndarray
     start: np.ndarray
     size: np.ndarray
     row: np.ndarray
 
 
+def _runs(lengths: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """``start[i]``, ``start[i] + 1`` and so on, ``lengths[i]`` numbers for each i."""
+    return np.arange(lengths.sum()) + np.repeat(start - (np.cumsum(lengths) - lengths), lengths)
+
+
+def _spellings(letters: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Table rows of all runs of letters within words, which ``first`` marks off in ``letters``."""
+    rows = np.full((len(letters), len(RUNS)), NOTHING, np.int32)
+    for low in range(0, len(letters), LETTERS_AT_ONCE):
+        at = np.arange(low, min(low + LETTERS_AT_ONCE, len(letters)))
+        room = first[np.searchsorted(first, at, "right")] - at
+        for k, size in enumerate(RUNS):
+            hashes = spelling_hashes(letters[low : at[-1] + size], size)
+            fits = np.flatnonzero(room >= size)
+            rows[low + fits, k] = (hashes[fits] >> np.uint64(20)) % np.uint64(BUCKETS)
+    return rows
+
+
 def windows_of(texts: pa.Array) -> Windows:
-    rows, features = [np.zeros(0, np.int64)], [np.zeros((0, 1 + len(PREFIXES)), np.int32)]
+    own, spelling, lengths, rows, numbers, known = [], [], [], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], 0
     for at in range(0, len(texts), TEXTS_AT_ONCE):
-        words = split_words(texts.slice(at, TEXTS_AT_ONCE), PUNCTUATION, PREFIXES)
-        kinds = [words.hash, *words.prefixes.values()]
-        features.append(np.stack([((k >> np.uint64(20 + i)) % np.uint64(BUCKETS)).astype(np.int32) for i, k in enumerate(kinds)], 1))
+        some = texts.slice(at, TEXTS_AT_ONCE)
+        words, (data, _) = split_words(some, PUNCTUATION, places=True), text_bytes(some)
+        hashes, once, number = np.unique(words.hash, return_index=True, return_inverse=True)
+        inner = words.end[once] - words.start[once]
+        first = np.concatenate(([0], np.cumsum(inner + 2)))  # a zero byte on both sides marks a word's ends
+        letters = np.zeros(first[-1], np.uint8)
+        letters[_runs(inner, first[:-1] + 1)] = data[_runs(inner, words.start[once])]
+        own.append(((hashes >> np.uint64(20)) % np.uint64(BUCKETS)).astype(np.int32))
+        spelling.append(_spellings(letters, first))
+        lengths.append(inner + 2)
         rows.append(words.row + at)
-    row, features = np.concatenate(rows), np.concatenate(features)
+        numbers.append((number + known).astype(np.int32))
+        known += len(hashes)
+    row, join = np.concatenate(rows), lambda parts, empty: np.concatenate(parts) if parts else empty
     count = np.bincount(row, minlength=len(texts))
     windows = np.maximum(0, -(-(count - WINDOW) // STRIDE)) + 1
     row = np.repeat(np.arange(len(texts)), windows)
     place = (np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)) * STRIDE
     place = np.minimum(place, np.maximum(0, count - WINDOW)[row])  # the last window ends with the text
-    return Windows(features, place + (np.cumsum(count) - count)[row], np.minimum(count[row], WINDOW), row)
+    first = np.concatenate(([0], np.cumsum(join(lengths, np.zeros(0, np.int64)))))
+    own, spelling = join(own, np.zeros(0, np.int32)), join(spelling, np.zeros((0, len(RUNS)), np.int32))
+    return Windows(own, spelling, first, np.concatenate(numbers), place + (np.cumsum(count) - count)[row], np.minimum(count[row], WINDOW), row)
+
+
+def word_inputs(table: np.ndarray, windows: Windows) -> np.ndarray:
+    """The input vector of each different word: its own, and those of its runs of letters."""
+    inputs = table[windows.own]
+    low = 0
+    while low < len(inputs):
+        high = max(low + 1, int(np.searchsorted(windows.first, windows.first[low] + LETTERS_AT_ONCE, "right")) - 1)
+        a, b = windows.first[low], windows.first[high]
+        letters = sum(table[windows.spelling[a:b, k]] for k in range(len(RUNS)))
+        inputs[low:high] += np.add.reduceat(letters, windows.first[low:high] - a) * _share(np.diff(windows.first[low : high + 1]))
+        low = high
+    return inputs
+
+
+def _share(letters: np.ndarray) -> np.ndarray:
+    """The weight of each run in a word, so that long words don't drown short ones."""
+    return (1 / np.sqrt(letters)).astype(np.float32)[:, None]
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -79,13 +133,12 @@ class Network:
 
     def score(self, windows: Windows) -> np.ndarray:
         """The network's output for each window."""
-        table, out = self.weights["table"], np.zeros(len(windows.start), np.float32)
+        inputs, out = word_inputs(self.weights["table"], windows), np.zeros(len(windows.start), np.float32)
         for low in range(0, len(out), 4 * AT_ONCE):
             start, size = windows.start[low : low + 4 * AT_ONCE], windows.size[low : low + 4 * AT_ONCE]
             first = start[0]
             words = np.zeros((start[-1] + size[-1] - first + 1, INPUTS), np.float32)  # the last stands for no word
-            for k in range(windows.features.shape[1]):
-                words[:-1] += table[windows.features[first : first + len(words) - 1, k]]
+            words[:-1] = inputs[windows.word[first : first + len(words) - 1]]
             order = np.argsort(size, kind="stable")
             for some in np.array_split(order, range(AT_ONCE, len(order), AT_ONCE)):
                 there = np.arange(WINDOW)[:, None] < size[some]
@@ -152,8 +205,12 @@ class Network:
             for batch in np.array_split(random.permutation(some), max(1, len(some) // BATCH)):
                 step = np.arange(WINDOW)[:, None]
                 there = step < windows.size[batch]
-                rows = windows.features[np.where(there, windows.start[batch] + step, 0)]
-                x = table[rows].sum(2) * there[..., None]
+                used, number = np.unique(windows.word[(windows.start[batch] + step)[there]], return_inverse=True)
+                letters = np.diff(windows.first)[used]
+                spelling = windows.spelling[_runs(letters, windows.first[used])]
+                part = Windows(windows.own[used], spelling, np.concatenate(([0], np.cumsum(letters))), *windows[3:])
+                x = np.zeros((*there.shape, INPUTS), np.float32)
+                x[there] = word_inputs(table, part)[number]
                 out, kept = self.forward(x, there)
                 grads, to_x = self.backward(((sigmoid(out) - toxic[batch]) / len(batch)).astype(np.float32), kept)
                 self.steps += 1
@@ -163,7 +220,11 @@ class Network:
                     square += 0.001 * (grad**2 - square)
                     size = np.sqrt(square / (1 - 0.999**self.steps)) + 1e-8
                     self.weights[name] -= RATE * mean / (1 - 0.9**self.steps) / size
-                np.add.at(table, rows[there], -RATE * to_x[there][:, None, :])
+                change = np.zeros((len(used), INPUTS), np.float32)
+                np.add.at(change, number, -RATE * to_x[there])
+                np.add.at(table, part.own, change)
+                np.add.at(table, spelling, np.repeat(change * _share(letters), letters, 0)[:, None, :])
+                table[NOTHING] = 0
 
 
 class Model(NamedTuple):
@@ -186,20 +247,31 @@ def _highest(outputs: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
 
 
 def starting_table(windows: Windows, toxic: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Input vectors whose first number tells how much oftener toxic texts hold a word or prefix."""
-    table = random.normal(0, 0.05, (BUCKETS, INPUTS)).astype(np.float32)
-    often, rare = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    """Input vectors whose first number tells how much oftener toxic texts hold a word or run of letters."""
+    table = random.normal(0, 0.05, (BUCKETS + 1, INPUTS)).astype(np.float32)
+    often, rare = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     ends = np.append(np.flatnonzero(np.diff(windows.row)), len(windows.row) - 1)
-    first = 0
+    first, letters = 0, np.diff(windows.first)
     for text, end in enumerate(windows.start[ends] + windows.size[ends]):
-        (often if toxic[text] else rare)[np.unique(windows.features[first:end])] += 1
+        held = np.unique(windows.word[first:end])
+        runs = windows.spelling[_runs(letters[held], windows.first[held])]
+        (often if toxic[text] else rare)[np.unique(np.append(runs, windows.own[held]))] += 1
         first = end
     share = toxic.mean()
     odds = np.log((often + 5 * share) / (rare + 5 * (1 - share)) * (1 - share) / share)
     table[:, 0] = np.where(often + rare >= 4, odds, 0) / 4
+    table[NOTHING] = 0
     return table
 
 
+def _evidence(table: np.ndarray, windows: Windows) -> np.ndarray:
+    """For each word of the texts, the strongest sign of toxicity in it or its runs of letters."""
+    signs = table[:, 0]
+    if not len(windows.own):
+        return np.zeros(0)
+    return np.maximum(signs[windows.own], np.maximum.reduceat(signs[windows.spelling].max(1), windows.first[:-1]))[windows.word]
+
+
 def fit(texts: pa.Array, labels: np.ndarray, seed: int = 3) -> Model:
     """Train on texts and their labels (1: toxic); a quarter of them sets the line to the log odds.
 
@@ -216,7 +288,7 @@ def fit(texts: pa.Array, labels: np.ndarray, seed: int = 3) -> Model:
     learned = texts.take(pa.array(np.flatnonzero(~aside)))
     windows, own = windows_of(learned), toxic[~aside]
     network = Network(starting_table(windows, own, random), seed)
-    evidence = network.weights["table"][:, 0][windows.features].max(1) if len(windows.features) else np.zeros(0)
+    evidence = _evidence(network.weights["table"], windows)
     sums = np.concatenate(([0], np.cumsum(np.maximum(evidence - 0.3, 0))))
     outlook = sums[windows.start + windows.size] - sums[windows.start]
     for _ in range(ROUNDS):
@@ -246,13 +318,17 @@ def _log_odds_line(outputs: np.ndarray, toxic: np.ndarray) -> tuple[float, float
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "toxic") -> Model:
     """Fit a model on at most ``TRAINING_ROWS`` labelled texts, picked by the hash of their id.
 
-    Texts over ``TRAINING_CHARS`` characters are not picked. Rows without an id or label don't count.
+    Of a longer clean text, ``TRAINING_CHARS`` characters from a place set by its id are learned; longer toxic
+    ones are not picked, as a part of them may well be clean. Rows without an id or label don't count.
     One task trains, so the driver holds no more than the finished model.
     """
     known = labels.where(F.col(id_column).isNotNull() & F.col(label).isNotNull()).groupBy(id_column).agg(F.max(label).alias("label"))
-    short = docs.select(id_column, F.coalesce(F.col(text), F.lit("")).alias("body")).where(F.length("body") <= TRAINING_CHARS)
+    texts = docs.select(id_column, F.coalesce(F.col(text), F.lit("")).alias("whole"))
+    spare = F.greatest(F.length("whole") - TRAINING_CHARS, F.lit(0))
+    place = F.pmod(F.xxhash64(id_column, F.lit("place")), (spare + 1).cast("long")).cast("int")
     picked = known.orderBy(F.xxhash64(id_column), id_column).limit(2 * TRAINING_ROWS)
-    rows = short.join(F.broadcast(picked), id_column).orderBy(F.xxhash64(id_column), "body").limit(TRAINING_ROWS)
+    labelled = texts.join(F.broadcast(picked), id_column).where((spare == 0) | (F.col("label") == 0))
+    rows = labelled.select(id_column, "label", F.substring("whole", place + 1, F.lit(TRAINING_CHARS)).alias("body")).orderBy(F.xxhash64(id_column), "body").limit(TRAINING_ROWS)
 
     def fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = list(batches)

@@ -78,12 +78,21 @@ _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + np.uint64(32), _BYTE
 _BYTE_VALUES = mix((_LOWER + np.uint64(1)) * _FACTOR)
 
 
+def spelling_hashes(letters: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` bytes, capitals as small letters; one per start that has room."""
+    values, total = _BYTE_VALUES[letters], np.full(max(0, len(letters) - size + 1), size, np.uint64)
+    for k, factor in enumerate(np.cumprod(np.full(size, _FACTOR))):
+        total += values[k : k + len(total)] * factor
+    return mix(total)
+
+
 class Words(NamedTuple):
-    """Words of a batch in text order: row number, hash, and hashes of leading bytes if asked for."""
+    """Words of a batch in text order: row number, hash, and, if asked for, the bytes that each covers."""
 
     row: np.ndarray
     hash: np.ndarray
-    prefixes: dict[int, np.ndarray]
+    start: np.ndarray
+    end: np.ndarray
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,10 +106,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]] if len(data) else data, bounds - bounds[0]
 
 
-def split_words(texts: pa.Array, breaks: np.ndarray = WHITE_SPACE, prefix_bytes: tuple[int, ...] = ()) -> Words:
-    """All words of all rows."""
+def split_words(texts: pa.Array, breaks: np.ndarray = WHITE_SPACE, places: bool = False) -> Words:
+    """All words of all rows; with ``places`` also where they start and end in ``text_bytes``."""
     data, bounds = text_bytes(texts)
-    rows, hashes, prefixes = [], [], {n: [] for n in prefix_bytes}
+    rows, hashes, starts, ends = [], [], [], []
     at = 0
     powers = inverses = np.ones(1, np.uint64)
     while at < len(data):
@@ -121,11 +130,12 @@ def split_words(texts: pa.Array, breaks: np.ndarray = WHITE_SPACE, prefix_bytes:
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[piece] * powers[: len(piece)])))
         rows.append(np.searchsorted(bounds, start + at, "right") - 1)
         hashes.append(mix((sums[end] - sums[start]) * inverses[start]))
-        for n in prefix_bytes:
-            prefixes[n].append(mix((sums[np.minimum(start + n, end)] - sums[start]) * inverses[start]))
+        if places:
+            starts.append(start + at)
+            ends.append(end + at)
         at = stop
     join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-    return Words(join(rows, np.int64), join(hashes, np.uint64), {n: join(p, np.uint64) for n, p in prefixes.items()})
+    return Words(join(rows, np.int64), join(hashes, np.uint64), join(starts, np.int64), join(ends, np.int64))
 
 
 def _piece_end(data: np.ndarray, bounds: np.ndarray, at: int, breaks: np.ndarray) -> int:
