@@ -93,7 +93,8 @@ def settle(runs: Runs, rank: np.ndarray) -> tuple[Runs, np.ndarray]:
     """Compare a batch's own runs. ``rank`` gives each row's place in the order of texts; equal rows share one.
 
     Returns runs with their states. Of runs with equal text the first stays, later ones are ``LATER``. Where an anchor has
-    several texts here, all are ``UNCLEAR``, and the first of them also stands for the anchor as ``ASKED``.
+    several texts here, all are ``UNCLEAR``, and the first two of them also stand for the anchor as ``ASKED``: two, so that
+    a text that is the only one in its own batch is seen not to be the only one of its anchor.
     """
     order = np.lexsort((runs.first, rank[runs.row], runs.content, runs.anchor))
     runs = runs.take(order)
@@ -105,7 +106,8 @@ def settle(runs: Runs, rank: np.ndarray) -> tuple[Runs, np.ndarray]:
     itself = (rank[runs.row] == rank[runs.row[original]]) & (runs.first == runs.first[original])
     group = np.cumsum(new_anchor) - 1
     several = np.bincount(group, weights=new_text)[group] > 1
-    parts = [np.flatnonzero(new_anchor), np.flatnonzero(~new_text & ~itself), np.flatnonzero(new_text & several)]
+    second = new_text & ~new_anchor & np.append(False, new_anchor[original[:-1]])
+    parts = [np.flatnonzero(new_anchor | second), np.flatnonzero(~new_text & ~itself), np.flatnonzero(new_text & several)]
     return runs.take(np.concatenate(parts)), np.repeat([ASKED, LATER, UNCLEAR], [len(p) for p in parts])
 
 

@@ -133,12 +133,13 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
     """For each place in the text, how many letters its suffix shares with the one before it in ``order``.
 
     Where the letters before both suffixes agree, the count is one less than at the place before, so only the
-    others are compared; that stops at ``most`` letters.
+    others are compared; that stops at ``most`` letters. So that a longer prefix is not taken to end there, counting starts
+    anew every half of ``most`` places: counts up to half of ``most`` are exact, larger ones are at least that half.
     """
     rival = np.full(len(text), -1, np.int32)
     rival[order[1:]] = order[:-1]
     known = np.arange(len(text))
-    follows = (rival > 0) & (known > 0)
+    follows = (rival > 0) & (known % max(most // 2, 1) > 0)
     follows[follows] = text[known[follows] - 1] == text[rival[follows] - 1]
     starts = np.flatnonzero(~follows)
     shared = np.zeros(len(text), np.int32)

@@ -22,6 +22,15 @@ def test_suffix_array_equals_sorting(monkeypatch, small_alphabet):
             assert shared[b] == length
 
 
+def test_long_common_prefixes_are_not_cut_short():
+    """Two copies of a made-up text that is many times as long as the number of letters compared."""
+    copy = np.random.default_rng(5).integers(1, 6, 900)
+    text = np.concatenate((copy, [7], copy, [0])).astype(np.uint16)
+    shared = suffixes.common_prefixes(text, suffixes.suffix_array(text), 100)
+    later = np.maximum(shared[:900], shared[901:1801])  # one of both copies follows the other
+    assert (later >= np.minimum(np.arange(900, 0, -1), 50)).all()
+
+
 def brute_repeats(rows, length):
     """``rows`` in order; each byte under a string that was seen before goes."""
     seen, result = set(), []
@@ -57,6 +66,18 @@ def test_repeats_equal_brute_force(spark, monkeypatch, largest):
     assert got == dict(enumerate(brute_repeats(texts, 100)))
 
 
+def test_order_of_rows_does_not_matter(spark):
+    """Text 2 repeats text 1 in part, and is read apart from it, while text 3 is as text 2 and read with text 1."""
+    random = np.random.default_rng(6)
+    prose = lambda n: "".join(random.choice(list("abcdefg "), n))
+    passages = [prose(150) for _ in range(12)]
+    first, second = ("".join(prose(120) + p for p in passages) for _ in range(2))
+    rows = [(1, first), (3, second), (2, second), (4, "short")]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_text.remove_repeats(docs).collect()}
+    assert got == dict(enumerate(brute_repeats([text for _, text in sorted(rows)], 100), 1))
+
+
 def test_rows_without_or_with_shared_ids(spark):
     passage = "".join(np.random.default_rng(2).choice(list("abcdef "), 250))
     rows = [(5, passage), (None, passage), (7, passage + "more"), (7, passage + "more"), (8, None)]
