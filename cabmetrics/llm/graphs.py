@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabmetrics.functions.sizing import bounded_broadcast
+
 MAX_PASSES = 60
 
 
@@ -53,8 +55,10 @@ def group_tiles(members: DataFrame, group: list[str], id_column: str, weight: Co
     The group's columns must not be null. Two members meet in exactly one tile if their blocks differ, and in the tile of their own
     block (``tile.low = tile.high``) if they don't.
     """
-    sizes = members.groupBy(*group).agg(F.greatest(F.ceil(F.sum(weight) / limit), F.lit(1)).cast("int").alias("blocks"))
-    split = members.join(sizes, group)
+    sizes = members.groupBy(*group).agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
+    # few groups are large, so that members need not be moved to learn their group's size
+    large = sizes.where("blocks > 1").checkpoint()
+    split = members.join(bounded_broadcast(large), group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     split = split.withColumn("block", F.pmod(F.xxhash64(id_column), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tile = F.struct(*group, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabmetrics.functions.sizing import bounded_broadcast
+from cabmetrics.functions.sizing import join_few
 from cabmetrics.llm.graphs import Parts, connected_components, group_tiles
 from cabmetrics.llm.words import SHINGLE_BITS, ShingleSets, in_small_batches, mix, shingle_sets, small_batches
 
@@ -141,7 +141,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, n_words: int = 5, id_colu
 
     first = profiles.where("id is not null and n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("id"))
     wanted = near.join(first, near.node == first.set_id).select("id", "set_id", F.col("component").alias("near_id")).checkpoint()
-    texts = source.join(bounded_broadcast(wanted), "id").select("set_id", "near_id", "text")
+    texts = join_few(source, wanted, "id").select("set_id", "near_id", "text")
     same = connected_components(_verified_links(texts, percent, n_words))
 
     ids = first.join(same, first.set_id == same.node, "left").select("id", "set_id", F.coalesce("component", "set_id").alias("class"))
