@@ -226,3 +226,16 @@ def test_promoted_months_hold_their_ingested_rows(spark, workdir):
     for _ in range(2):
         assert ingest.promote_months(store, ingested, ["2024-01"], NOW) == 2
         assert sorted(float(r.fare_amount) for r in store.trips().collect()) == [10.0, 30.0]
+
+
+def test_rows_are_checked_by_methods_that_the_jvm_compiles(spark, monkeypatch):
+    """The setting holds while the check runs, and the session's own one is back afterwards, also after a refusal."""
+    setting, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(setting)
+    rows = spark.createDataFrame([], schemas.TRIPS)
+    first = type(rows).first
+    monkeypatch.setattr(type(rows), "first", lambda df: seen.append(int(spark.conf.get(setting))) or first(df))
+    assert integrity.enforce_constraints(rows, unique_keys=True).rows == 0
+    with pytest.raises(ConstraintViolation):
+        integrity.enforce_constraints(spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.TRIPS.fields]), unique_keys=True)
+    assert seen == [8000, 8000] and spark.conf.get(setting) == before
