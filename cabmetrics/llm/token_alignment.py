@@ -10,8 +10,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache, reduce
-from itertools import accumulate
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +50,6 @@ class ByteTokens:
         for token, i in ranks.items():
             self.spelled[i] = token
         self.size = np.array(list(map(len, self.spelled)))
-        self.names = [f"{i}|" for i in range(len(self.spelled))]
         self.tokenizer = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
@@ -66,7 +63,6 @@ class PieceTokens:
         self.tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.spelled = [self._bytes(i) for i in range(self.tokenizer.get_piece_size())]
         self.size = np.array(list(map(len, self.spelled)))
-        self.names = [str(i) for i in range(len(self.spelled))]
 
     def _bytes(self, i: int) -> bytes:
         piece = self.tokenizer.id_to_piece(i)
@@ -82,56 +78,35 @@ def read_tokenizers(byte_path: str, piece_path: str) -> tuple[str, bytes]:
         return a.read(), b.read()
 
 
-def common_ends(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
-    """How many tokens of each side lie before each offset at which tokens of both sides end."""
-    at_a = dict(zip(ends_a, range(1, len(ends_a) + 1), strict=True))
-    at_b = dict(zip(ends_b, range(1, len(ends_b) + 1), strict=True))
-    common = sorted(at_a.keys() & at_b.keys())
-    return list(map(at_a.__getitem__, common)), list(map(at_b.__getitem__, common))
-
-
-def linked_tokens(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
-    """Places of all overlapping tokens within a group, whose only common end is its last."""
-    links, i, j = [(0, 0)], 0, 0
-    while i < len(ends_a) - 1 or j < len(ends_b) - 1:
-        if ends_a[i] < ends_b[j]:
-            i += 1
-        else:
-            j += 1
-        links.append((i, j))
-    return links
-
-
 class Aligner:
-    """Both tokenizers, and groups of several tokens met before, since the same words come again and again."""
+    """Both tokenizers, and every id as text with the sign that follows it: a comma within a side, another at its end."""
 
     def __init__(self, a: ByteTokens, b: PieceTokens):
         self.a, self.b = a, b
-        self.group = lru_cache(maxsize=1 << 16)(self._group)
-
-    def _group(self, ids_a: tuple[int, ...], ids_b: tuple[int, ...]) -> tuple[str, list[int]]:
-        """A group as text, and its links."""
-        ends = [list(accumulate(side.size[list(ids)].tolist())) for side, ids in ((self.a, ids_a), (self.b, ids_b))]
-        return f"{','.join(map(str, ids_a))}|{','.join(map(str, ids_b))}", [ids_a[x] * ID_RANGE + ids_b[y] for x, y in linked_tokens(*ends)]
+        self.written = [f"{i}{sign}" for side, signs in ((a, ",|"), (b, ",;")) for sign in signs for i in range(len(side.spelled))]
 
-    def align(self, text: str | None) -> tuple[int, int, list[str], np.ndarray]:
-        """The number of tokens of both sides, each group as text, and every link as one number made of both ids."""
+    def align(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
+        """The number of tokens of both sides and of groups, the groups as text, and every link as one number made of both ids."""
         spelled = (" " + (text or "")).encode()
         ids_a, ids_b = (self.a.encode(" " + text), self.b.encode(text)) if text else ([], [])
         if any(b"".join(map(side.spelled.__getitem__, ids)) != spelled for side, ids in ((self.a, ids_a), (self.b, ids_b))):
-            return 0, 0, [], np.zeros(0, np.int64)
+            return 0, 0, 0, "", np.zeros(0, np.int64)
         own_a, own_b = np.array(ids_a), np.array(ids_b)
-        cuts = np.array(common_ends(np.cumsum(self.a.size[own_a]).tolist(), np.cumsum(self.b.size[own_b]).tolist()))
-        starts = np.concatenate((np.zeros((2, 1), np.int64), cuts[:, :-1]), 1)
-        # most groups hold one token of each side; the others are put right after
-        first_a, first_b = own_a[starts[0]], own_b[starts[1]]
-        groups = list(map(add, map(self.a.names.__getitem__, first_a.tolist()), map(self.b.names.__getitem__, first_b.tolist())))
-        single = (cuts - starts == 1).all(0)
-        larger, links = np.flatnonzero(~single), []
-        for at, i, next_i, j, next_j in zip(*(x.tolist() for x in (larger, starts[0][larger], cuts[0][larger], starts[1][larger], cuts[1][larger])), strict=True):
-            groups[at], more = self.group(tuple(ids_a[i:next_i]), tuple(ids_b[j:next_j]))
-            links += more
-        return len(ids_a), len(ids_b), groups, np.concatenate(((first_a * ID_RANGE + first_b)[single], np.array(links, np.int64)))
+        ends_a, ends_b = np.cumsum(self.a.size[own_a]), np.cumsum(self.b.size[own_b])
+        # the other side's token over the last byte of each token, and whether both end there
+        over_a, over_b = np.searchsorted(ends_b, ends_a), np.searchsorted(ends_a, ends_b)
+        last_a, last_b = ends_b[over_a] == ends_a, ends_a[over_b] == ends_b
+        links = np.concatenate((own_a[over_b] * ID_RANGE + own_b, (own_a * ID_RANGE + own_b[over_a])[~last_a]))
+        return len(ids_a), len(ids_b), int(last_a.sum()), self._written(own_a, own_b, last_a, last_b), links
+
+    def _written(self, own_a: np.ndarray, own_b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> str:
+        """All groups as text, given which tokens are the last of their group."""
+        done_a, done_b = (np.concatenate(([0], np.flatnonzero(last) + 1)) for last in (last_a, last_b))
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        order = np.empty(len(own_a) + len(own_b), np.int64)
+        order[np.arange(len(own_a)) + done_b[group_a]] = own_a + last_a * len(self.a.spelled)
+        order[np.arange(len(own_b)) + done_a[group_b + 1]] = own_b + last_b * len(self.b.spelled) + 2 * len(self.a.spelled)
+        return "".join(map(self.written.__getitem__, order.tolist()))[:-1]
 
 
 @lru_cache(maxsize=2)
@@ -153,10 +128,10 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, id_co
         for batch in small_batches(batches, "text"):
             numbers, groups, pairs, times = [], [], [], []
             for value in batch.column("text"):
-                n_a, n_b, own, links = aligner.align(value.as_py())
+                n_a, n_b, n_groups, own, links = aligner.align(value.as_py())
                 pair, count = np.unique(links, return_counts=True)
-                numbers.append((n_a, n_b, len(own), len(links)))
-                groups.append(";".join(own))
+                numbers.append((n_a, n_b, n_groups, len(links)))
+                groups.append(own)
                 pairs.append(pair)
                 times.append(count.astype(np.int32))
             counted = [pa.array(column, pa.int64()) for column in zip(*numbers, strict=True)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 from itertools import permutations
 
@@ -125,3 +126,21 @@ def test_pairs_in_many_slices_score_alike(spark, tokenizer_files):
     whole, cut = (sorted(map(tuple, token_alignment.score_alignment(aligned, n).drop("groups").collect())) for n in (1_000_000, 20))
     assert whole == cut
     assert token_alignment.score_alignment(aligned.limit(0)).count() == 0
+
+
+def test_aligning_costs_less_than_encoding_again(tokenizer_files):
+    """Beside both encoders, matching their tokens must stay the smaller part of the work."""
+    description, model = token_alignment.read_tokenizers(*tokenizer_files)
+    aligner = token_alignment.Aligner(token_alignment.ByteTokens(description), token_alignment.PieceTokens(model))
+    text = " ".join(f"{word}{i % 97}, unverhofft" for i, word in enumerate(["Straßenbahn", "quickly", "naïve", "tokens"] * 2000))
+
+    def seconds(work):
+        spent = []
+        for _ in range(7):
+            start = time.process_time()
+            work(text)
+            spent.append(time.process_time() - start)
+        return min(spent)
+
+    encoding = seconds(aligner.a.encode) + seconds(aligner.b.encode)
+    assert seconds(aligner.align) < 2 * encoding
