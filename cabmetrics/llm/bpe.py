@@ -29,6 +29,7 @@ from cabmetrics.llm.words import in_small_batches, release_memory
 
 SHORT_WORD_BYTES = 40
 MAX_CACHED_WORDS = 150_000
+WORDS_AT_ONCE = 20_000  # new words merged together; bounds the lists and arrays that this needs
 NO_PAIR = np.iinfo(np.int32).max
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -100,7 +101,9 @@ class Vocabulary:
                 else:
                     row.extend(map(number, split_white_space(normalized(part))))
             found.append(np.array(row, np.int64))
-        self._learn(list(islice(self.numbers, known, None)))
+        new = islice(self.numbers, known, None)
+        while words := list(islice(new, WORDS_AT_ONCE)):
+            self._learn(words)
         return [self._ids(row) for row in found]
 
     def _ids(self, row: np.ndarray) -> np.ndarray:
