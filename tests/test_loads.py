@@ -239,3 +239,13 @@ def test_rows_are_checked_by_methods_that_the_jvm_compiles(spark, monkeypatch):
     with pytest.raises(ConstraintViolation):
         integrity.enforce_constraints(spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.TRIPS.fields]), unique_keys=True)
     assert seen == [8000, 8000] and spark.conf.get(setting) == before
+
+
+def test_range_rules_read_only_columns_that_can_break_them(spark, workdir, capsys):
+    rows = spark.createDataFrame([], schemas.TRIPS)
+    rows.write.parquet(f"{workdir}/declared")
+    integrity.trip_constraint_check(spark.read.parquet(f"{workdir}/declared")).explain()
+    assert "tolls_amount#" not in capsys.readouterr().out
+    wide = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.TRIPS.fields if f.name != "tolls_amount"])
+    found = integrity.trip_constraint_check(wide.withColumn("tolls_amount", F.lit(-100_000_000).cast("decimal(12,2)")))
+    assert {r.rule: r.violations for r in found.collect() if r.rule.startswith("range:") and r.violations} == {"range:tolls_amount": 1}
