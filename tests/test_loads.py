@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabmetrics import schemas
+from cabmetrics.functions.dates import year_month
 from cabmetrics.operators import integrity
 from cabmetrics.operators.integrity import ConstraintViolation
 from cabmetrics.plans import loads, refresh, runs
 from cabmetrics.plans.store import TripStore
 from cabmetrics.plans.tables import create_tables
 from cabmetrics.plans.warehouse import Warehouse
-from cabmetrics.sources.trip_files import read_trip_month, read_trip_range
+from cabmetrics.sources.trip_files import read_raw_trips, read_trip_month, read_trip_range
 from cabmetrics.streaming import ingest
 from rows import raw_rows, trip_rows, zones
 
@@ -249,3 +250,29 @@ def test_range_rules_read_only_columns_that_can_break_them(spark, workdir, capsy
     wide = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.TRIPS.fields if f.name != "tolls_amount"])
     found = integrity.trip_constraint_check(wide.withColumn("tolls_amount", F.lit(-100_000_000).cast("decimal(12,2)")))
     assert {r.rule: r.violations for r in found.collect() if r.rule.startswith("range:") and r.violations} == {"range:tolls_amount": 1}
+
+
+def test_loads_write_by_methods_that_the_jvm_compiles(spark, workdir, monkeypatch):
+    setting, seen = "spark.sql.codegen.hugeMethodLimit", []
+    store = _store(spark, f"{workdir}/store", trip_rows(spark, {}))
+    write = TripStore.write
+    monkeypatch.setattr(TripStore, "write", lambda *args: seen.append(int(spark.conf.get(setting))) or write(*args))
+    assert loads.replace_months(store, read_raw_trips(spark, _raw_file(spark, workdir, raw_rows(spark, {}, {})), with_position=True), ["2024-01"], NOW) == 2
+    assert seen == [8000]
+
+
+def test_alltime_rollups_sum_a_row_per_pair_of_zones(spark):
+    """Sums don't grow with the days of history; active days of zones that share a name count once."""
+    from cabmetrics.operators import rollups
+
+    days = [{"pickup_datetime": datetime(2024, 1, day), "pickup_location_id": zone} for day, zone in ((1, 10), (2, 10), (2, 30), (3, 99))]
+    trips = trip_rows(spark, *days)
+    assert rollups.alltime_grain(trips).count() == 3
+    routes, heat = rollups.alltime_rollups(trips, zones(spark), NOW, min_trips=0)
+    assert sorted((r.pickup_zone, r.route_frequency, r.days_active, str(r.total_route_revenue)) for r in routes.collect()) == [("Dock Street", 3, 2, "37.50"), ("Unmatched", 1, 1, "12.50")]
+    assert sorted((r.location_id, r.days_active) for r in heat.collect()) == [(10, 2), (30, 1), (99, 1)]
+
+
+def test_year_month_pads_early_years(spark):
+    rows = spark.sql("select * from values (date'0999-05-01'), (date'2024-01-31'), (date'2024-12-01'), (null) as t(d)")
+    assert [r[0] for r in rows.select(year_month("d")).collect()] == ["0999-05", "2024-01", "2024-12", None]
