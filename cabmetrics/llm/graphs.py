@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabmetrics.functions.sizing import bounded_broadcast
 
 MAX_PASSES = 60
+LINKS_AT_ONCE = 1 << 18
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,14 +28,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = (F.col(c) for c in links.columns[:2])
     edges = links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
-    before = None
+    before = _state(edges)
     for _ in range(MAX_PASSES):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        larger = _with_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        larger = _with_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         hub = _with_smallest(larger)
         smaller = hub.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(hub.select("u", F.col("m").alias("v")))
         edges = smaller.where("u > v").distinct().checkpoint()
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        state = _state(edges)
         if state == before:
             break
         before = state
@@ -40,6 +45,42 @@ def connected_components(links: DataFrame) -> DataFrame:
     return stars.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
 
 
+def _state(edges: DataFrame) -> Row:
+    """Equal for equal sets of links."""
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+
+
+def shortened_links(links: DataFrame) -> DataFrame:
+    """Fewer and shorter links that connect the same nodes as ``links``, two columns of longs without nulls.
+
+    Each task replaces links that it holds by one from each node to the smallest node they lead to. Long
+    chains then settle in few rounds of :func:`connected_components`, each of which costs several shuffles.
+    """
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            held.append(np.stack([column.to_numpy() for column in batch.columns], 1))
+            rows += len(batch)
+            if rows >= LINKS_AT_ONCE:
+                yield _stars(np.concatenate(held))
+                held, rows = [], 0
+        if held:
+            yield _stars(np.concatenate(held))
+
+    return links.mapInArrow(shorten, "u long, v long")
+
+
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    nodes, ends = np.unique(links, return_inverse=True)
+    parts = Parts(len(nodes))
+    for a, b in np.unique(ends.reshape(-1, 2), axis=0).tolist():
+        parts.union(a, b)
+    smallest = np.fromiter(map(parts.find, range(len(nodes))), np.int64, len(nodes))
+    far = np.flatnonzero(smallest != np.arange(len(nodes)))
+    return pa.RecordBatch.from_arrays([pa.array(nodes[far]), pa.array(nodes[smallest[far]])], ["u", "v"])
+
+
 def _with_smallest(edges: DataFrame) -> DataFrame:
     """Add to each link the smallest node ``m`` among ``u`` and all its neighbours."""
     smallest = edges.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))

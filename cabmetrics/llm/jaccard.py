@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabmetrics.functions.sizing import join_few
-from cabmetrics.llm.graphs import Parts, connected_components, group_tiles
+from cabmetrics.llm.graphs import Parts, connected_components, group_tiles, shortened_links
 from cabmetrics.llm.words import SHINGLE_BITS, ShingleSets, in_small_batches, mix, shingle_sets, small_batches
 
 SEGMENT_SIZE = 5
@@ -137,12 +137,12 @@ def similar_groups(docs: DataFrame, percent: int = 80, n_words: int = 5, id_colu
 
     met = source.where("id is not null").select("text").mapInArrow(keys, "key long, set_id long")
     meetings = met.selectExpr("set_id", "lag(set_id) over (partition by key order by set_id) as other").where("other != set_id")
-    near = connected_components(meetings.select("set_id", "other").distinct())
+    near = connected_components(shortened_links(meetings.select("set_id", "other")))
 
     first = profiles.where("id is not null and n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("id"))
     wanted = near.join(first, near.node == first.set_id).select("id", "set_id", F.col("component").alias("near_id")).checkpoint()
     texts = join_few(source, wanted, "id").select("set_id", "near_id", "text")
-    same = connected_components(_verified_links(texts, percent, n_words))
+    same = connected_components(shortened_links(_verified_links(texts, percent, n_words)))
 
     ids = first.join(same, first.set_id == same.node, "left").select("id", "set_id", F.coalesce("component", "set_id").alias("class"))
     smallest = ids.groupBy("class").agg(F.min("id").alias("component_id"))

@@ -16,6 +16,13 @@ def test_components_of_chains_stars_and_odd_links(spark):
     assert got == {i: 0 for i in range(201)} | {i: 500 for i in range(500, 540)} | {900: 900, 901: 900}
 
 
+def test_shortened_chains_settle_at_once(spark, monkeypatch):
+    links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(901, 900)], "a long, b long").coalesce(1)
+    monkeypatch.setattr(graphs, "MAX_PASSES", 1)
+    got = {r.node: r.component for r in graphs.connected_components(graphs.shortened_links(links)).collect()}
+    assert got == {i: 0 for i in range(301)} | {900: 900, 901: 900}
+
+
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "TILE_VECTORS", 40)  # so that one group spans several tiles
     random = np.random.default_rng(2)
