@@ -55,13 +55,15 @@ def raw_file_stream(spark: SparkSession, landing: str, max_files: int = MAX_FILE
     )
 
 
-def landed_names(spark: SparkSession, landing: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """The paths of files as they land, at any depth, oldest first; the files are not read."""
+def landed_names(spark: SparkSession, landing: str) -> DataFrame:
+    """The paths of files as they land, at any depth; the files are not read.
+
+    All new names come at once: a month whose files were spread over several batches would be rebuilt in each.
+    """
     return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files)
         .load(landing)
         .select("path")
     )

@@ -105,3 +105,15 @@ def test_finished_batch_is_not_run_twice(spark, workdir):
         os.remove(path)
     ingest.scheduled_refresh(spark, landing, store, zones, payments, ckpt, NOW)
     assert store.read("pipeline_logs").count() == 1
+
+
+def test_a_month_in_many_files_is_rebuilt_once(spark, workdir):
+    landing = f"{workdir}/landing"
+    store = TripStore(spark, f"{workdir}/store")
+    create_tables(spark, store.root)
+    zones = spark.createDataFrame([(10, "Harborview", "Dock Street", "Core")], schemas.ZONES)
+    payments = spark.createDataFrame([(1, "Card")], schemas.PAYMENT_TYPES)
+    raw_rows(spark, *[{}] * 70).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(landing)
+    ingest.scheduled_refresh(spark, landing, store, zones, payments, f"{workdir}/ckpt", NOW)
+    assert store.trips().count() == 70
+    assert [r.records_loaded for r in store.read("pipeline_logs").collect()] == [70]
